@@ -16,15 +16,7 @@ from pyspark.sql import functions as F
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 
 _STEPS = 1 << 20
-
-# Masks that spread 20 bits onto the even bit positions of a 40-bit number.
-_SPREAD = [
-    (16, 0x0000FFFF0000FFFF),
-    (8, 0x00FF00FF00FF00FF),
-    (4, 0x0F0F0F0F0F0F0F0F),
-    (2, 0x3333333333333333),
-    (1, 0x5555555555555555),
-]
+_BITS = 20
 
 
 def _step(value: Column, low: float, span: float) -> Column:
@@ -32,22 +24,25 @@ def _step(value: Column, low: float, span: float) -> Column:
     return F.least(F.greatest(s, F.lit(0).cast("long")), F.lit(_STEPS - 1).cast("long"))
 
 
-def _spread(bits: Column) -> Column:
-    x = bits
-    for shift, mask in _SPREAD:
-        x = F.bitwise_and(F.bitwise_or(x, F.shiftleft(x, shift)), F.lit(mask).cast("long"))
-    return x
+def _bit(steps: Column, index: int) -> Column:
+    return F.shiftright(steps, index).bitwiseAND(F.lit(1).cast("long"))
 
 
 def geohash(lon: Column, lat: Column) -> Column:
-    """The 8-character geohash of numeric longitude and latitude columns (NULL in, NULL out)."""
-    code = F.bitwise_or(F.shiftleft(_spread(_step(lon, -180.0, 360.0)), 1),
-                        _spread(_step(lat, -90.0, 180.0)))
+    """The 8-character geohash of numeric longitude and latitude columns (NULL in, NULL out).
+
+    Bit ``k`` of the 40-bit code (from the top) is longitude bit ``19 - k/2`` for even ``k``
+    and latitude bit ``19 - (k-1)/2`` for odd ``k``; each character takes five of them.
+    """
+    x, y = _step(lon, -180.0, 360.0), _step(lat, -90.0, 180.0)
     alphabet = F.lit(GEOHASH_ALPHABET)
-    chars = [
-        F.substring(alphabet,
-                    (F.bitwise_and(F.shiftright(code, 35 - 5 * i), F.lit(31).cast("long")) + 1).cast("int"),
-                    1)
-        for i in range(8)
-    ]
+    chars = []
+    for i in range(8):
+        value = None
+        for j in range(5):
+            k = 5 * i + j
+            source = x if k % 2 == 0 else y
+            term = F.shiftleft(_bit(source, _BITS - 1 - k // 2), 4 - j)
+            value = term if value is None else value.bitwiseOR(term)
+        chars.append(F.substring(alphabet, (value + 1).cast("int"), 1))
     return F.when(lon.isNotNull() & lat.isNotNull(), F.concat(*chars))
