@@ -25,6 +25,8 @@ def duckdb_over(base_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
@@ -47,12 +49,7 @@ def _key(row):
 def rows_of_spark(df) -> list[tuple]:
     out = []
     for r in df.collect():
-        vals = []
-        for v in r:
-            if hasattr(v, "asDict"):
-                v = tuple(v)
-            vals.append(v)
-        out.append(tuple(_norm(v) for v in vals))
+        out.append(tuple(_norm(v) for v in r))
     return sorted(out, key=_key)
 
 
