@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from adlens.functions.text import control_trim
 
 # An int field: optional sign and ASCII digits, nothing else (no spaces).
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 # A double field after trimming: decimal or exponent notation with an optional d/D/f/F
 # suffix, or exactly NaN or Infinity, each with an optional sign.
-DOUBLE_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?)$"
+DOUBLE_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?)\z"
 
 # A coordinate: plain decimal notation, optionally surrounded by spaces.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def parse_int(c: Column) -> Column:
@@ -31,7 +31,7 @@ def parse_int(c: Column) -> Column:
 def parse_double(c: Column) -> Column:
     """The double value of a text field, or NULL when it is not a valid double."""
     t = control_trim(c)
-    return F.when(t.rlike(DOUBLE_PATTERN), F.regexp_replace(t, "[dDfF]$", "").try_cast("double"))
+    return F.when(t.rlike(DOUBLE_PATTERN), F.regexp_replace(t, r"[dDfF]\z", "").try_cast("double"))
 
 
 def parse_decimal_text(c: Column) -> Column:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 # Java's Character.isWhitespace set, which includes tab and the ideographic space U+3000
 # but not the no-break spaces.
-_BLANK_PATTERN = r"^\p{javaWhitespace}*$"
+_BLANK_PATTERN = r"^\p{javaWhitespace}*\z"
 
 # Java's String.trim removes every character up to and including U+0020 at both ends.
-_CONTROL_TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_CONTROL_TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def is_blank(c: Column) -> Column:

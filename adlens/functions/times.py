@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A request time is valid only in exactly this shape, and only if it is a real calendar time.
-REQUEST_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]$"
+REQUEST_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
-_EPOCH_MILLIS_PATTERN = r"^[+-]?[0-9]+$"
+_EPOCH_MILLIS_PATTERN = r"^[+-]?[0-9]+\z"
 # Largest epoch millisecond that still formats as a four-digit year (9999-12-31 23:59:59.999).
 _MAX_MILLIS = 253402300799999
 _MIN_MILLIS = -62135596800000
