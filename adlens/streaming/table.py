@@ -1,0 +1,67 @@
+"""A result table kept current from update-mode micro-batches.
+
+Each micro-batch carries the new totals of the keys it changed. ``merge`` writes version
+``batch_id`` as the previous version with those keys replaced (keys compare null-safely, so
+a NULL group is a key like any other). Versions are immutable folders ``v=<batch_id>``, and a
+version counts only once its ``_SUCCESS`` marker exists. A batch that Spark replays after a
+failure rewrites its own version from the one before it, so it can never be counted twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_PREFIX = "v="
+
+
+class KeyedResultTable:
+    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = keys
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        return jvm, root, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def versions(self) -> list[int]:
+        """Committed version numbers, oldest first."""
+        jvm, root, fs = self._fs()
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith(_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name[len(_PREFIX):]))
+        return sorted(found)
+
+    def version_path(self, version: int) -> str:
+        return f"{self.path}/{_PREFIX}{version:020d}"
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The latest (or the given) committed version, or None before the first batch."""
+        versions = self.versions()
+        if version is None:
+            if not versions:
+                return None
+            version = versions[-1]
+        return self.spark.read.parquet(self.version_path(version))
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Write version ``batch_id``: the previous version with the batch's keys replaced."""
+        earlier = [v for v in self.versions() if v < batch_id]
+        batch = batch.persist()
+        try:
+            if earlier:
+                previous = self.spark.read.parquet(self.version_path(earlier[-1]))
+                changed = batch.select(*[F.col(k).alias(f"__k_{k}") for k in self.keys])
+                cond = [previous[k].eqNullSafe(changed[f"__k_{k}"]) for k in self.keys]
+                merged = previous.join(changed, cond, "left_anti").unionByName(batch.select(*previous.columns))
+            else:
+                merged = batch
+            merged.write.mode("overwrite").parquet(self.version_path(batch_id))
+        finally:
+            batch.unpersist()
