@@ -26,7 +26,7 @@ from adlens.operators.profiles import entries
 from adlens.operators.reports import request_hour
 from adlens.operators.tags import Tagger, tag_events
 from adlens.schema import LOG_SCHEMA
-from adlens.streaming.table import KeyedResultTable
+from adlens.sources.versioned import KeyedResultTable
 
 
 def log_stream(spark: SparkSession, source_dir: str, file_pattern: str = "*.parquet",

@@ -8,7 +8,7 @@ from adlens.plans.sql import reference_sql
 from adlens.plans.tags import default_taggers
 from adlens.sources.tables import read_log
 from adlens.streaming import jobs as S
-from adlens.streaming.table import KeyedResultTable
+from adlens.sources.versioned import KeyedResultTable
 from tests.compare import assert_same, duckdb_over
 
 
