@@ -46,3 +46,8 @@ def format_epoch_millis(c: Column) -> Column:
     )
     formatted = F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
     return F.when(c == F.lit(""), F.lit("")).when(in_range, formatted)
+
+
+def request_hour(c: Column) -> Column:
+    """The request time truncated to its hour, as a timestamp without time zone (or NULL)."""
+    return F.when(request_time(c).isNotNull(), request_time(F.concat(F.substring(c, 1, 13), F.lit(":00:00"))))

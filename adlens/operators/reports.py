@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlens.functions.times import request_hour as _request_hour
 from adlens.functions.times import request_time
 from adlens.operators.enrich import fill_app_name, replace_app_name
 from adlens.operators.funnel import (
@@ -91,7 +92,7 @@ def request_day(log: DataFrame) -> DataFrame:
 
 
 def request_hour(log: DataFrame) -> DataFrame:
-    return log.withColumn("hour", F.date_trunc("hour", request_time(F.col("requestdate"))))
+    return log.withColumn("hour", _request_hour(F.col("requestdate")))
 
 
 def daily_funnel(log: DataFrame) -> DataFrame:
