@@ -5,7 +5,7 @@ MapReduce and Beyond", SoCC 2014) shrink every component to a star whose centre
 smallest id, in a number of rounds logarithmic in the graph size rather than linear in its
 diameter. Each step is one aggregate (the minimum neighbour of each id, computed with a
 map-side partial aggregate) and one join; adaptive execution splits the join partitions of
-very high-degree ids. Every round's edges are checkpointed to the shared checkpoint folder,
+very high-degree ids. Every step writes its edges as a table in the shared checkpoint folder,
 so the plan never grows and a lost executor recomputes at most one round.
 
 Ids are compared as strings in binary (UTF-8 byte) order, so the label of a component is its
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.session import checkpoint_root
+from adlens.session import RoundTables
 
 DEFAULT_MAX_ROUNDS = 64
 
@@ -37,7 +37,10 @@ def _both_ways(e: DataFrame) -> DataFrame:
 
 
 def _large_star(e: DataFrame) -> DataFrame:
-    """Link every neighbour larger than ``u`` to the smallest id of ``u``'s neighbourhood."""
+    """Link every neighbour larger than ``u`` to the smallest id of ``u``'s neighbourhood.
+
+    ``changed`` marks an edge that was re-pointed (``u`` was not its neighbourhood's minimum).
+    """
     d = _both_ways(e)
     m = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     out = d.where(F.col("v") > F.col("u")).join(m, "u")
@@ -46,34 +49,45 @@ def _large_star(e: DataFrame) -> DataFrame:
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    """Link ``u`` and its smaller neighbours to the smallest of them."""
-    m = e.groupBy("b").agg(F.min("a").alias("m"))
-    joined = e.join(m, "b")
+    """Link ``u`` and its smaller neighbours to the smallest of them.
+
+    Rewired edges are changes. Each group's centre edge also carries the largest incoming
+    ``changed`` flag, so a change made by the preceding large-star step is still visible.
+    """
+    m = e.groupBy("b").agg(F.min("a").alias("m"), F.max("changed").alias("incoming"))
+    joined = e.join(m.select("b", "m"), "b")
     rewired = joined.where(F.col("a") != F.col("m")).select(
         F.col("m").alias("a"), F.col("a").alias("b"), F.lit(True).alias("changed"))
-    centre = m.select(F.col("m").alias("a"), F.col("b"), F.lit(False).alias("changed"))
+    centre = m.select(F.col("m").alias("a"), F.col("b"), F.col("incoming").alias("changed"))
     return rewired.unionByName(centre)
 
 
-def _settle(step: DataFrame) -> tuple[DataFrame, int]:
-    flagged = step.groupBy("a", "b").agg(F.max("changed").alias("changed")).checkpoint(eager=True)
-    changes = flagged.where(F.col("changed")).count()
-    return flagged.select("a", "b"), changes
+def _round(e: DataFrame, store: RoundTables, n: int) -> tuple[DataFrame, int]:
+    """One large-star and one small-star step, each written once; returns the change count."""
+    large = store.write(_large_star(e), f"large-{n:03d}")
+    step = _small_star(large)
+    flagged = store.write(step.groupBy("a", "b").agg(F.max("changed").alias("changed")), f"round-{n:03d}")
+    store.remove_all_but_last()
+    return flagged, flagged.where(F.col("changed")).count()
 
 
 def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
     """``id, component`` for every id in ``edges`` (``src, dst``), direction ignored.
 
-    Raises ``ComponentsDidNotConverge`` rather than returning a partial result.
+    The loop stops after a round in which neither step changed an edge: the graph is then a
+    set of stars, each centred on its component's smallest id. Raises
+    ``ComponentsDidNotConverge`` rather than returning a partial result.
     """
-    checkpoint_root(edges.sparkSession)
-    edges = edges.select("src", "dst").checkpoint(eager=True)
-    nodes = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
-    e = _undirected(edges).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        e, large_changes = _settle(_large_star(e))
-        e, small_changes = _settle(_small_star(e))
-        if large_changes == 0 and small_changes == 0:
+    store = RoundTables(edges.sparkSession, "identity-components")
+    nodes = store.write(edges.select(F.col("src").alias("id")).unionByName(
+        edges.select(F.col("dst").alias("id"))).distinct(), "nodes")
+    first = store.write(_undirected(edges), "edges")
+    store = RoundTables(edges.sparkSession, "identity-components-rounds")
+    e = first.withColumn("changed", F.lit(False))
+    for n in range(max_rounds):
+        flagged, changes = _round(e, store, n)
+        e = flagged.select("a", "b").withColumn("changed", F.lit(False))
+        if changes == 0:
             break
     else:
         raise ComponentsDidNotConverge(f"identity components did not converge in {max_rounds} rounds")

@@ -84,10 +84,14 @@ def primary_id_profiles(spark: SparkSession, base_dir: str, log: DataFrame | Non
 
 
 def unified_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One profile per identity component."""
-    tagged = tagged_ids(spark, base_dir)
-    comps = C.connected_components(I.edges_from_ids(tagged))
-    return Pr.unified_profiles(Pr.distinct_observations(tagged), comps)
+    """One profile per identity component.
+
+    The graph is built from the id columns alone, so the tagging joins run only for the
+    observations.
+    """
+    log = read_log(spark, base_dir)
+    comps = C.connected_components(I.identity_edges(log))
+    return Pr.unified_profiles(Pr.distinct_observations(tagged_ids(spark, base_dir, log)), comps)
 
 
 def unified_profiles_without_hubs(spark: SparkSession, base_dir: str, excluded: DataFrame | None = None) -> DataFrame:
@@ -95,8 +99,9 @@ def unified_profiles_without_hubs(spark: SparkSession, base_dir: str, excluded:
     log = read_log(spark, base_dir)
     if excluded is None:
         excluded = I.hub_ids(log, HUB_THRESHOLD).select("id")
+    reduced_ids = I.remove_ids(log.select(I.device_ids().alias("ids")), excluded)
+    comps = C.connected_components(I.edges_from_ids(reduced_ids))
     tagged = I.remove_ids(tagged_ids(spark, base_dir, log), excluded)
-    comps = C.connected_components(I.edges_from_ids(tagged))
     return Pr.unified_profiles(Pr.distinct_observations(tagged), comps)
 
 

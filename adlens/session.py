@@ -73,3 +73,33 @@ def local_path(path: str) -> str:
 def ensure_local_dir(path: str) -> None:
     if uses_local_files(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+class RoundTables:
+    """Intermediate tables of an iterative job, written under the shared checkpoint folder.
+
+    Writing a round as Parquet and reading it back cuts the lineage with a single write job
+    (a plain ``checkpoint`` computes its input twice unless it is also cached). Only folders
+    created by this object are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.root = scratch_path(spark, purpose)
+        self._made: list[str] = []
+
+    def write(self, df, name: str):
+        path = f"{self.root}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        self._made.append(path)
+        return self.spark.read.parquet(path)
+
+    def remove_all_but_last(self) -> None:
+        for path in self._made[:-1]:
+            self._delete(path)
+        self._made = self._made[-1:]
+
+    def _delete(self, path: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
