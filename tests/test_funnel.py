@@ -68,7 +68,7 @@ def test_reports_do_not_depend_on_partitioning(spark, odd_dir):
 
 def test_reports_read_only_the_columns_they_need(spark, odd_dir):
     plan = R.carrier_report(read_log(spark, odd_dir))._jdf.queryExecution().executedPlan().toString()
-    read_schema = plan.split("ReadSchema: struct<", 1)[1].split(">", 1)[0]
-    fields = {f.split(":")[0] for f in read_schema.split(",")}
+    scanned = plan.split("FileScan parquet [", 1)[1].split("]", 1)[0]
+    fields = {f.split("#")[0] for f in scanned.split(",")}
     assert fields == {"ispname", "requestmode", "processnode", "iseffective", "isbilling", "isbid", "iswin",
                       "adorderid", "winprice", "adpayment"}
