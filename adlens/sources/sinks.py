@@ -20,6 +20,17 @@ TEXT_REPORT_ORDER = [
 ]
 
 
+def write_log(log: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
+    """The typed log as Parquet; by default an existing path is an error.
+
+    ``partition_by`` (for example a request day column) lets later reads prune whole folders.
+    """
+    writer = log.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
 def write_report_json(report: DataFrame, path: str, mode: str = "append", single_file: bool = False) -> None:
     """JSON lines, one object per report row."""
     (report.coalesce(1) if single_file else report).write.mode(mode).json(path)
