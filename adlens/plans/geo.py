@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adlens.operators import geo as G
 from adlens.operators.funnel import FUNNEL_INPUTS, funnel
+from adlens.sources.sinks import read_lookup_table, upsert_lookup_table
 from adlens.sources.tables import read_log, read_table
 
 
@@ -79,3 +80,18 @@ def area_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     with_areas = G.attach_areas(log, _areas(spark, base_dir))
     exploded = with_areas.withColumn("area", F.explode_outer(F.array_distinct("areas")))
     return funnel(exploded, ["area"])
+
+
+def refresh_area_dictionary(spark: SparkSession, base_dir: str, table_path: str,
+                            resolver: G.Resolver | None = None) -> int:
+    """Upsert the log's newly geocoded cells into the versioned area lookup table.
+
+    Starts from the earlier dictionary when the table has no version yet; only successful
+    lookups replace entries. With a ``resolver``, points still lacking a successful reply are
+    fetched first, in parallel batches. Returns the new table version.
+    """
+    keys = ["geohash"]
+    if read_lookup_table(spark, table_path, keys) is None:
+        upsert_lookup_table(spark, table_path, keys, _areas(spark, base_dir))
+    new = G.build_area_dictionary(_points(spark, base_dir), _responses(spark, base_dir), resolver)
+    return upsert_lookup_table(spark, table_path, keys, new.where(F.col("ok")).select("geohash", "address", "areas"))

@@ -11,9 +11,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adlens.operators import components as C
+from adlens.operators import identity as I
+from adlens.operators import profiles as Pr
 from adlens.operators import reports as R
-from adlens.plans.identity import primary_id_profiles
-from adlens.operators.profiles import pack_profiles
+from adlens.plans.identity import tagged_ids
 from adlens.sources import raw_log as RL
 from adlens.sources import sinks as K
 from adlens.sources.dictionaries import app_dictionary
@@ -37,6 +39,7 @@ class NightlyOutputs:
     app_lookup: str
     reports: dict[str, str] = field(default_factory=dict)
     profiles: str = ""
+    unified_profiles: str = ""
 
 
 def run_nightly(spark: SparkSession, raw_lines: DataFrame, app_lines: DataFrame, side_dir: str, out_root: str,
@@ -48,7 +51,8 @@ def run_nightly(spark: SparkSession, raw_lines: DataFrame, app_lines: DataFrame,
     is given, to relational tables.
     """
     out = NightlyOutputs(log=os.path.join(out_root, "log"), quarantine=os.path.join(out_root, "quarantine"),
-                         app_lookup=os.path.join(out_root, "app_lookup"), profiles=os.path.join(out_root, "profiles"))
+                         app_lookup=os.path.join(out_root, "app_lookup"), profiles=os.path.join(out_root, "profiles"),
+                         unified_profiles=os.path.join(out_root, "unified_profiles"))
     K.write_log(RL.parse_log(raw_lines), out.log, mode="overwrite")
     K.write_quarantine(RL.quarantine(raw_lines), out.quarantine, mode="append")
     K.upsert_lookup_table(spark, out.app_lookup, ["appid"], app_dictionary(app_lines, trim=True))
@@ -72,8 +76,11 @@ def run_nightly(spark: SparkSession, raw_lines: DataFrame, app_lines: DataFrame,
         report.unpersist()
         out.reports[name] = path
 
-    profiles = primary_id_profiles(spark, side_dir, log)
-    K.write_profile_snapshot(pack_profiles(profiles), out.profiles, run_ts)
+    observations = Pr.distinct_observations(tagged_ids(spark, side_dir, log)).persist()
+    K.write_profile_snapshot(Pr.pack_profiles(Pr.primary_id_profiles(observations)), out.profiles, run_ts)
+    components = C.connected_components(I.identity_edges(log))
+    K.write_run_partition(Pr.unified_profiles(observations, components), out.unified_profiles, run_ts)
+    observations.unpersist()
     return out
 
 

@@ -90,15 +90,21 @@ def write_quarantine(rejected: DataFrame, path: str, mode: str = "append") -> No
     rejected.write.mode(mode).parquet(path)
 
 
-def write_profile_snapshot(packed: DataFrame, path: str, run_ts: str) -> None:
-    """Store packed profiles under ``run_ts`` (``yyyy-MM-dd HH:mm:ss``), one partition per run.
+def write_run_partition(df: DataFrame, path: str, run_ts: str) -> None:
+    """Store ``df`` under ``run_ts`` (``yyyy-MM-dd HH:mm:ss``), one partition per run.
 
-    Only this run's partition is replaced, so earlier runs stay readable.
+    Dynamic partition overwrite replaces only this run's partition, so a rerun of the same run
+    is idempotent and earlier runs stay readable.
     """
-    (packed.select(F.lit(run_ts).alias("run_ts"), "profile_id", "text")
+    (df.select(F.lit(run_ts).alias("run_ts"), *df.columns)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_ts").parquet(path))
 
 
+def write_profile_snapshot(packed: DataFrame, path: str, run_ts: str) -> None:
+    """Store packed profiles (``profile_id, text``) under the run time."""
+    write_run_partition(packed.select("profile_id", "text"), path, run_ts)
+
+
 def read_profile_snapshots(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(F.col("run_ts").cast("string"), "profile_id", "text")

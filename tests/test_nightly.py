@@ -25,3 +25,22 @@ def test_nightly_run_twice(spark, data_root, scratch):
     snapshots = K.read_profile_snapshots(spark, out.profiles)
     assert sorted(r.run_ts for r in snapshots.select("run_ts").distinct().collect()) == [
         "2026-11-07 00:00:00", "2026-11-08 00:00:00"]
+    unified = spark.read.parquet(out.unified_profiles)
+    assert unified.select("run_ts").distinct().count() == 2
+
+
+def test_area_dictionary_refresh_keeps_versions(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from adlens.plans import geo
+    from adlens.sources.sinks import read_lookup_table
+    path = os.path.join(scratch, "areas")
+    assert geo.refresh_area_dictionary(spark, sf001, path) == 1
+    assert geo.refresh_area_dictionary(spark, sf001, path) == 2
+    first = read_lookup_table(spark, path, ["geohash"], 0)
+    latest = read_lookup_table(spark, path, ["geohash"])
+    merged = geo.merge_area_dictionary(spark, sf001)
+    assert latest.count() == merged.count()
+    assert first.count() == geo._areas(spark, sf001).count()
+    fresh = merged.where(F.col("from_lookup")).select("geohash", "address", "areas")
+    assert fresh.exceptAll(latest).count() == 0
