@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.text import is_blank, is_blank_expr, utf16_length
 from adlens.operators.geo import attach_areas
-from adlens.operators.joins import has_at_most, lookup_join
+from adlens.operators.joins import lookup_join
 
 
 
@@ -132,11 +132,12 @@ def keyword_tagger(stop_words: DataFrame, max_inline: int = MAX_INLINE_STOP_WORD
     Keywords are neither trimmed nor de-duplicated, and keep their order. A stop list whose
     size is checked to be at most ``max_inline`` words is inlined as a hash set; a larger one is
     applied by exploding keywords, anti-joining the list and regrouping each row's keywords in
-    their original order.
+    their original order. The size check and the collection are one bounded read.
     """
     words = stop_words.select("word").distinct()
-    inline = has_at_most(words, max_inline)
-    stop = [r["word"] for r in words.collect()] if inline else None
+    sample = words.limit(max_inline + 1).collect()
+    inline = len(sample) <= max_inline
+    stop = [r["word"] for r in sample] if inline else None
 
     def split_keywords() -> Column:
         return F.coalesce(F.split(F.col("keywords"), r"\|", -1), empty_tags())
