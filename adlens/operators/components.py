@@ -78,12 +78,10 @@ def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS)
     set of stars, each centred on its component's smallest id. Raises
     ``ComponentsDidNotConverge`` rather than returning a partial result.
     """
-    store = RoundTables(edges.sparkSession, "identity-components")
-    nodes = store.write(edges.select(F.col("src").alias("id")).unionByName(
-        edges.select(F.col("dst").alias("id"))).distinct(), "nodes")
-    first = store.write(_undirected(edges), "edges")
+    base = RoundTables(edges.sparkSession, "identity-components").write(edges.select("src", "dst"), "input")
+    nodes = base.select(F.col("src").alias("id")).unionByName(base.select(F.col("dst").alias("id"))).distinct()
     store = RoundTables(edges.sparkSession, "identity-components-rounds")
-    e = first.withColumn("changed", F.lit(False))
+    e = _undirected(base).withColumn("changed", F.lit(False))
     for n in range(max_rounds):
         flagged, changes = _round(e, store, n)
         e = flagged.select("a", "b").withColumn("changed", F.lit(False))

@@ -7,7 +7,6 @@ session; only a local session without one gets a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,19 +61,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return root.rstrip("/") + "/" + f"{purpose}-{uuid.uuid4().hex}"
 
 
-def uses_local_files(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or "://" not in path
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_local_dir(path: str) -> None:
-    if uses_local_files(path):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 class RoundTables:
     """Intermediate tables of an iterative job, written under the shared checkpoint folder.
 
