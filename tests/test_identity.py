@@ -1,7 +1,6 @@
 """Identity graph and profiles: reference SQL comparisons and hand-worked cases."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from adlens.operators import components as C
 from adlens.operators import identity as I
