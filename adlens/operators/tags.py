@@ -20,12 +20,6 @@ from adlens.functions.text import is_blank, is_blank_expr, utf16_length
 from adlens.operators.geo import attach_areas
 from adlens.operators.joins import lookup_join
 
-
-
-def empty_tags() -> Column:
-    return F.array().cast("array<string>")
-
-
 # Default app name for an app missing from the dictionary ("unknown").
 UNKNOWN_APP = "未知"
 
@@ -49,13 +43,22 @@ MAX_KEYWORD_UNITS = 10
 MAX_INLINE_STOP_WORDS = 50_000
 
 
+def empty_tags() -> Column:
+    """An empty tag list, typed ``array<string>``."""
+    return F.array().cast("array<string>")
+
+
 def _identity(df: DataFrame) -> DataFrame:
     return df
 
 
 @dataclass
 class Tagger:
-    """One tagging rule: ``prepare`` adds any looked-up columns, ``tags`` builds the array."""
+    """One tagging rule.
+
+    ``prepare`` adds any looked-up columns, ``tags`` builds the ``array<string>`` and
+    ``columns`` names the log columns it reads, so ``tag_events`` can prune the scan to them.
+    """
 
     name: str
     tags: Callable[[], Column]
