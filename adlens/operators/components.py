@@ -5,7 +5,7 @@ MapReduce and Beyond", SoCC 2014) shrink every component to a star whose centre
 smallest id, in a number of rounds logarithmic in the graph size rather than linear in its
 diameter. Each step is one aggregate (the minimum neighbour of each id, computed with a
 map-side partial aggregate) and one join; adaptive execution splits the join partitions of
-very high-degree ids. Every step writes its edges as a table in the shared checkpoint folder,
+very high-degree ids. Every round writes its edges as a table in the shared checkpoint folder,
 so the plan never grows and a lost executor recomputes at most one round.
 
 Ids are compared as strings in binary (UTF-8 byte) order, so the label of a component is its
@@ -14,6 +14,7 @@ smallest id and no hashing can merge unrelated devices.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,10 +64,15 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _round(e: DataFrame, store: RoundTables, n: int) -> tuple[DataFrame, int]:
-    """One large-star and one small-star step, each written once; returns the change count."""
-    large = store.write(_large_star(e), f"large-{n:03d}")
+    """One large-star and one small-star step; returns the change count.
+
+    The large-star edges are cached (the small-star step reads them twice) and the round's
+    result is written, so lineage never reaches back more than one round.
+    """
+    large = _large_star(e).persist(StorageLevel.MEMORY_AND_DISK)
     step = _small_star(large)
     flagged = store.write(step.groupBy("a", "b").agg(F.max("changed").alias("changed")), f"round-{n:03d}")
+    large.unpersist()
     store.remove_all_but_last()
     return flagged, flagged.where(F.col("changed")).count()
 
