@@ -77,17 +77,10 @@ def _round(e: DataFrame, store: RoundTables, n: int) -> tuple[DataFrame, int]:
     return flagged, flagged.where(F.col("changed")).count()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
-    """``id, component`` for every id in ``edges`` (``src, dst``), direction ignored.
-
-    The loop stops after a round in which neither step changed an edge: the graph is then a
-    set of stars, each centred on its component's smallest id. Raises
-    ``ComponentsDidNotConverge`` rather than returning a partial result.
-    """
-    base = RoundTables(edges.sparkSession, "identity-components").write(edges.select("src", "dst"), "input")
-    nodes = base.select(F.col("src").alias("id")).unionByName(base.select(F.col("dst").alias("id"))).distinct()
-    store = RoundTables(edges.sparkSession, "identity-components-rounds")
-    e = _undirected(base).withColumn("changed", F.lit(False))
+def _iterate(core: DataFrame, max_rounds: int) -> DataFrame:
+    """``id, component`` for the nodes of ``core`` (canonical edges ``a < b``)."""
+    store = RoundTables(core.sparkSession, "identity-components-rounds")
+    e = core.withColumn("changed", F.lit(False))
     for n in range(max_rounds):
         flagged, changes = _round(e, store, n)
         e = flagged.select("a", "b").withColumn("changed", F.lit(False))
@@ -95,9 +88,63 @@ def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS)
             break
     else:
         raise ComponentsDidNotConverge(f"identity components did not converge in {max_rounds} rounds")
-    centre_of = e.groupBy("b").agg(F.min("a").alias("centre"))
-    labelled = nodes.join(centre_of, nodes["id"] == centre_of["b"], "left")
-    return labelled.select("id", F.coalesce(F.col("centre"), F.col("id")).alias("component"))
+    leaves = e.select(F.col("b").alias("id"), F.col("a").alias("component"))
+    centres = e.select(F.col("a").alias("id"), F.col("a").alias("component"))
+    return leaves.unionByName(centres).groupBy("id").agg(F.min("component").alias("component"))
+
+
+def _split_leaves(und: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Core edges (both ends of degree two or more) and ``anchor, leaf`` edges.
+
+    A leaf is an id with exactly one neighbour, its anchor. An edge between two leaves (a
+    component of two ids) takes the smaller id as anchor.
+    """
+    degree = _both_ways(und).groupBy("u").agg(F.count(F.lit(1)).alias("d"))
+    da = degree.select(F.col("u").alias("a"), F.col("d").alias("da"))
+    db = degree.select(F.col("u").alias("b"), F.col("d").alias("db"))
+    marked = und.join(da, "a").join(db, "b")
+    core = marked.where((F.col("da") > 1) & (F.col("db") > 1)).select("a", "b")
+    leafy = marked.where((F.col("da") == 1) | (F.col("db") == 1))
+    b_is_leaf = F.col("db") == 1
+    leaf_edges = leafy.select(F.when(b_is_leaf, F.col("a")).otherwise(F.col("b")).alias("anchor"),
+                              F.when(b_is_leaf, F.col("b")).otherwise(F.col("a")).alias("leaf"))
+    return core, leaf_edges
+
+
+def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+    """``id, component`` for every id in ``edges`` (``src, dst``), direction ignored.
+
+    Ids with a single neighbour (most digests and many raw ids) are set aside first; only
+    the remaining core runs the large-star and small-star rounds, which cuts the data shuffled
+    in every round. Each leaf then takes its anchor's label, and every component's label is
+    lowered to its smallest leaf where that is smaller, so each id ends labelled with the
+    smallest id of its whole component.
+
+    The loop stops after a round in which neither step changed an edge: the core is then a
+    set of stars, each centred on its component's smallest id. Raises
+    ``ComponentsDidNotConverge`` rather than returning a partial result.
+    """
+    tables = RoundTables(edges.sparkSession, "identity-components")
+    base = tables.write(edges.select("src", "dst"), "input")
+    nodes = base.select(F.col("src").alias("id")).unionByName(base.select(F.col("dst").alias("id"))).distinct()
+    und = tables.write(_undirected(base), "undirected")
+    core, leaf_edges = _split_leaves(und)
+    leaf_edges = tables.write(leaf_edges, "leaf-edges")
+    core_labels = _iterate(tables.write(core, "core"), max_rounds)
+
+    anchors = leaf_edges.select(F.col("anchor").alias("id")).distinct()
+    anchor_labels = anchors.join(core_labels, "id", "left").select(
+        F.col("id").alias("anchor"), F.coalesce(F.col("component"), F.col("id")).alias("label"))
+    leaf_labels = leaf_edges.join(anchor_labels, "anchor").select(F.col("leaf").alias("id"), "label")
+    provisional = (core_labels.select("id", F.col("component").alias("label"))
+                   .unionByName(anchor_labels.select(F.col("anchor").alias("id"), "label"))
+                   .unionByName(leaf_labels)
+                   .groupBy("id").agg(F.min("label").alias("label")))
+    lowest_leaf = leaf_labels.groupBy("label").agg(F.min("id").alias("lowest_leaf"))
+    labelled = nodes.join(provisional, "id", "left").withColumn("label", F.coalesce(F.col("label"), F.col("id")))
+    final = labelled.join(lowest_leaf, "label", "left")
+    return final.select("id", F.least(F.col("label"), F.coalesce(F.col("lowest_leaf"), F.col("label")))
+                        .alias("component"))
 
 
 def component_sizes(components: DataFrame, first_ids: DataFrame) -> DataFrame:
