@@ -69,9 +69,9 @@ def remove_ids(log_ids: DataFrame, excluded: DataFrame) -> DataFrame:
 
     Works on distinct id lists: each list is exploded with its positions, the excluded ids are
     removed with a size-checked lookup join, and the survivors are regrouped in their original
-    order. Lists are bounded by the 15 id columns, so each regrouped group is small; mapping
-    the rows back is a lookup join, salted when large, because one placeholder list can be
-    shared by a large share of all rows.
+    order. Lists are bounded by the 15 id columns, so each regrouped group is small. Mapping
+    the rows back is a size-checked lookup join; once the map of lists is too large to
+    broadcast, adaptive skew splitting handles a placeholder list shared by many rows.
     """
     lists = log_ids.select("ids").distinct()
     pieces = lists.select("ids", F.posexplode("ids").alias("pos", "id"))
@@ -80,7 +80,7 @@ def remove_ids(log_ids: DataFrame, excluded: DataFrame) -> DataFrame:
     kept = marked.where(F.col("__excluded").isNull())
     reduced = kept.groupBy("ids").agg(F.array_sort(F.collect_list(F.struct("pos", "id"))).alias("__kept"))
     mapping = reduced.select("ids", F.transform("__kept", lambda s: s["id"]).alias("__reduced"))
-    joined = lookup_join(log_ids, mapping, ["ids"], "left")
+    joined = lookup_join(log_ids, mapping, ["ids"], "left", fallback="shuffle")
     return joined.withColumn("ids", F.coalesce(F.col("__reduced"), F.array().cast("array<string>"))).drop("__reduced")
 
 

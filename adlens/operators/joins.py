@@ -1,9 +1,16 @@
 """Lookup joins whose strategy follows a checked size.
 
 A side table is broadcast only after counting that it has at most ``max_broadcast_rows``
-rows (the count stops early, via ``limit``). A larger side is joined with a shuffle; to keep a
-hot key (one app or one map cell can carry a large share of all rows) from landing in a single
-task, the large side is salted and the side table is replicated once per salt value.
+rows (the count stops early, via ``limit``). A larger side is joined with a shuffle, in one
+of two ways that keep a hot key (one app or one map cell can carry a large share of all rows)
+out of a single task:
+
+- ``"salt"``: the large side is salted and the side table replicated once per salt value.
+  Right for dictionaries, which stay far smaller than the data even when replicated.
+- ``"shuffle"``: a plain shuffle join; adaptive execution splits skewed partitions at
+  runtime and copies only the matching slice of the side table. Right for side tables that
+  grow with the data (an id-to-component map), where replicating the whole table would cost
+  more than the skew.
 """
 
 from __future__ import annotations
@@ -28,12 +35,17 @@ def lookup_join(
     how: str = "left",
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    fallback: str = "salt",
 ) -> DataFrame:
     """Equi-join ``big`` to a lookup table ``small`` that is unique on ``on``."""
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported lookup join type: {how}")
+    if fallback not in ("salt", "shuffle"):
+        raise ValueError(f"unknown fallback: {fallback}")
     if has_at_most(small, max_broadcast_rows):
         return big.join(F.broadcast(small), on, how)
+    if fallback == "shuffle":
+        return big.join(small, on, how)
     salted_big = big.withColumn(_SALT, F.floor(F.rand(7) * salt_buckets).cast("int"))
     replicated = small.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     return salted_big.join(replicated, on + [_SALT], how).drop(_SALT)

@@ -54,12 +54,13 @@ def unified_profiles(observations: DataFrame, components: DataFrame) -> DataFram
     """``profile_id, tag, weight`` keyed by the identity component of each first id.
 
     Weights are first summed per first id (a partial aggregate that shrinks a hub id's many
-    observations), then mapped to components with a size-checked, salted lookup join, then
-    summed again per component.
+    observations), then mapped to components with a size-checked lookup join (a shuffle join
+    with adaptive skew splitting once the map is too large to broadcast), then summed again
+    per component.
     """
     per_primary = _weigh(observations)
     mapping = components.select(F.col("id").alias("profile_id"), "component")
-    mapped = lookup_join(per_primary, mapping, ["profile_id"], "inner")
+    mapped = lookup_join(per_primary, mapping, ["profile_id"], "inner", fallback="shuffle")
     return mapped.groupBy(F.col("component").alias("profile_id"), "tag").agg(
         F.sum("weight").cast("bigint").alias("weight"))
 

@@ -52,3 +52,11 @@ def test_resolver_called_only_for_points_without_an_ok_reply(spark):
     assert chosen.where(F.col("ok")).count() == 3
     areas = {(r.long, r.lat): r.areas for r in G.build_area_dictionary(points, responses, resolver).collect()}
     assert sorted(areas.values()) == [["Fetched"], ["Fetched"], ["North"]]
+
+
+def test_shuffle_fallback_matches_broadcast(spark):
+    big = spark.createDataFrame([(i, f"k{i % 5}") for i in range(300)] + [(900, None)], "i int, k string")
+    small = spark.createDataFrame([("k0", "A"), ("k1", "B"), ("k3", "C")], "k string, v string")
+    expected = sorted(map(tuple, lookup_join(big, small, ["k"], "inner").collect()), key=str)
+    got = lookup_join(big, small, ["k"], "inner", max_broadcast_rows=0, fallback="shuffle")
+    assert sorted(map(tuple, got.collect()), key=str) == expected
