@@ -7,7 +7,7 @@ the later line (greater ``line_no``) wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.text import control_trim
@@ -15,6 +15,26 @@ from adlens.functions.text import control_trim
 _MIN_FIELDS = 5
 
 
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as ``line_no, line`` where ``line_no`` orders lines as they appear.
+
+    Rows carry no order, so the position is rebuilt at the scan: file path, the start offset of
+    the file split, then the row's position inside its split (``monotonically_increasing_id``
+    grows with the row order within a task). Comparing these three in turn gives file order
+    even when one file is read as several splits by different tasks.
+    """
+    text = spark.read.text(path)
+    order = F.struct(F.col("_metadata.file_path").alias("file"),
+                     F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("row"))
+    return text.select(order.alias("line_no"), F.col("value").alias("line"))
+
+
+def read_stop_word_file(spark: SparkSession, path: str) -> DataFrame:
+    """A stop list file, one word per line taken exactly as written."""
+    return stop_words(spark.read.text(path).select(F.col("value").alias("word")))
+
+
 def app_dictionary(app_lines: DataFrame, trim: bool = True) -> DataFrame:
     """``appid, appname`` with one row per app id, later lines winning.
 
