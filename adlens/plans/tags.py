@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlens.operators import tags as T
 from adlens.operators.geo import current_areas
-from adlens.sources.dictionaries import app_dictionary, stop_words
+from adlens.functions.times import request_time
+from adlens.sources.dictionaries import app_dictionary, app_dictionary_conflicts as _conflicts, stop_words
 from adlens.sources.tables import read_log, read_table
 
 
@@ -92,3 +94,17 @@ def build_app_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
 def app_dictionary_untrimmed(spark: SparkSession, base_dir: str) -> DataFrame:
     """The app lookup used by tagging: app id to app name exactly as written."""
     return app_dictionary(read_table(spark, base_dir, "app_lines"), trim=False)
+
+
+def app_dictionary_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """App ids listed with different names, with the winning and the overridden names."""
+    return _conflicts(read_table(spark, base_dir, "app_lines"), trim=True)
+
+
+def keyword_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``day, tag, occurrences``: keyword tag counts per request day (NULL day when unusable)."""
+    _, words, _ = side_inputs(spark, base_dir)
+    log = read_log(spark, base_dir).withColumn("day", F.to_date(request_time(F.col("requestdate"))))
+    tagged = T.tag_events(log, [T.keyword_tagger(words)], keep=("day",))
+    return (tagged.select("day", F.explode("tags").alias("tag"))
+            .groupBy("day", "tag").agg(F.count(F.lit(1)).alias("occurrences")))

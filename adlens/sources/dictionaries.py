@@ -57,3 +57,23 @@ def app_dictionary(app_lines: DataFrame, trim: bool = True) -> DataFrame:
 def stop_words(words: DataFrame) -> DataFrame:
     """The stop list as a set of exact words: no trimming or case folding, '' included."""
     return words.select("word").where(F.col("word").isNotNull()).distinct()
+
+
+def app_dictionary_conflicts(app_lines: DataFrame, trim: bool = True) -> DataFrame:
+    """App ids listed with more than one name: ``appid, appname, overridden, lines``.
+
+    ``appname`` is the winning (latest) name, ``overridden`` the other names the id was listed
+    with, distinct and in binary order, and ``lines`` how many lines list the id.
+    """
+    fields = F.split(F.col("line"), "\t", -1)
+    appid, appname = F.get(fields, 4), F.get(fields, 1)
+    if trim:
+        appid, appname = control_trim(appid), control_trim(appname)
+    entries = app_lines.where(F.size(fields) >= _MIN_FIELDS).select(
+        appid.alias("appid"), appname.alias("appname"), F.col("line_no"))
+    grouped = entries.groupBy("appid").agg(
+        F.max_by("appname", "line_no").alias("appname"),
+        F.array_sort(F.collect_set("appname")).alias("__names"),
+        F.count(F.lit(1)).alias("lines"))
+    overridden = F.filter("__names", lambda n: n != F.col("appname"))
+    return grouped.where(F.size("__names") > 1).select("appid", "appname", overridden.alias("overridden"), "lines")

@@ -11,7 +11,7 @@ from tests.compare import assert_same, duckdb_over
 JOBS = [
     "ad_slot_tags", "app_tags", "channel_tags", "os_tags", "network_tags", "carrier_tags",
     "keyword_tags", "region_tags", "area_tags", "read_stop_words", "build_app_dictionary",
-    "app_dictionary_untrimmed",
+    "app_dictionary_untrimmed", "app_dictionary_conflicts", "keyword_trends",
 ]
 
 
