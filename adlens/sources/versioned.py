@@ -65,3 +65,45 @@ class KeyedResultTable:
             merged.write.mode("overwrite").parquet(self.version_path(batch_id))
         finally:
             batch.unpersist()
+
+
+class KeyedChangeLog:
+    """A keyed table kept as an append-only log of new values, for large tables.
+
+    Each micro-batch appends only the rows of the keys it changed, into its own partition
+    ``batch_id=<n>``; a batch that Spark replays overwrites exactly that partition, so nothing
+    is counted twice. Reading takes, per key, the row of the latest batch (keys compare as
+    groups, so a NULL key is a key like any other). Writes cost the size of the change, not of
+    the table; ``compact`` folds the log into one base partition when reads grow slow.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = keys
+
+    def _partition(self, batch_id: int) -> str:
+        return f"{self.path}/batch_id={batch_id}"
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(self._partition(batch_id))
+
+    def read(self) -> DataFrame | None:
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return None
+        log = self.spark.read.parquet(self.path)
+        values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
+        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("__v"))
+        return latest.select(*self.keys, *[F.col("__v")[c].alias(c) for c in values])
+
+    def compact(self, batch_id: int) -> None:
+        """Write the current view as partition ``batch_id`` (a batch id not used by any batch).
+
+        Older partitions can then be removed by their owner; reads stay correct either way.
+        """
+        current = self.read()
+        if current is not None:
+            current.write.mode("overwrite").parquet(self._partition(batch_id))

@@ -26,7 +26,7 @@ from adlens.operators.profiles import entries
 from adlens.operators.reports import request_hour
 from adlens.operators.tags import Tagger, tag_events
 from adlens.schema import LOG_SCHEMA
-from adlens.sources.versioned import KeyedResultTable
+from adlens.sources.versioned import KeyedChangeLog, KeyedResultTable
 
 
 def log_stream(spark: SparkSession, source_dir: str, file_pattern: str = "*.parquet",
@@ -38,7 +38,7 @@ def log_stream(spark: SparkSession, source_dir: str, file_pattern: str = "*.parq
     return reader.parquet(source_dir)
 
 
-def _run(aggregated: DataFrame, table: KeyedResultTable, checkpoint: str, once: bool) -> StreamingQuery:
+def _run(aggregated: DataFrame, table, checkpoint: str, once: bool) -> StreamingQuery:
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(table.merge)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
@@ -65,13 +65,15 @@ def primary_profile_aggregate(log: DataFrame, taggers: list[Tagger]) -> DataFram
 
 def start(aggregate: Callable[[DataFrame], DataFrame], keys: list[str], spark: SparkSession, source_dir: str,
           output_path: str, checkpoint_path: str, file_pattern: str = "*.parquet",
-          max_files_per_trigger: int | None = None, once: bool = True) -> tuple[StreamingQuery, KeyedResultTable]:
+          max_files_per_trigger: int | None = None, once: bool = True,
+          change_log: bool = False) -> tuple[StreamingQuery, KeyedResultTable | KeyedChangeLog]:
     """Start a maintained aggregate over the log files in ``source_dir``.
 
     ``once`` processes what is there and stops (a scheduled run); otherwise it keeps
-    running with a one-minute trigger.
+    running with a one-minute trigger. ``change_log`` keeps the result as an append-only log
+    of changed keys (for large results) instead of one full version per batch.
     """
-    table = KeyedResultTable(spark, output_path, keys)
+    table = (KeyedChangeLog if change_log else KeyedResultTable)(spark, output_path, keys)
     stream = log_stream(spark, source_dir, file_pattern, max_files_per_trigger)
     return _run(aggregate(stream), table, checkpoint_path, once), table
 
@@ -88,6 +90,8 @@ def stream_hourly_funnel(spark: SparkSession, source_dir: str, output_path: str,
 
 
 def stream_primary_profiles(spark: SparkSession, source_dir: str, output_path: str, checkpoint_path: str,
-                            taggers: list[Tagger], **options) -> tuple[StreamingQuery, KeyedResultTable]:
+                            taggers: list[Tagger], **options) -> tuple[StreamingQuery, KeyedChangeLog]:
+    """Primary-id profiles kept as a change log: a batch writes only the profiles it changed."""
+    options.setdefault("change_log", True)
     return start(lambda log: primary_profile_aggregate(log, taggers), ["profile_id", "tag"], spark, source_dir,
                  output_path, checkpoint_path, **options)

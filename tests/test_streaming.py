@@ -61,3 +61,34 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
     table.merge(b2, 2)
     assert sorted((tuple(r) for r in table.read().collect()), key=str) == sorted([("a", 5), ("b", 1), (None, 9)], key=str)
     assert sorted((tuple(r) for r in table.read(1).collect()), key=str) == sorted([("a", 5), ("b", 1), (None, 2)], key=str)
+
+
+def test_change_log_replay_and_null_keys(spark, scratch):
+    from adlens.sources.versioned import KeyedChangeLog
+    table = KeyedChangeLog(spark, os.path.join(scratch, "log"), ["k"])
+    assert table.read() is None
+    table.merge(spark.createDataFrame([("a", 1), (None, 2)], "k string, n long"), 0)
+    b1 = spark.createDataFrame([("a", 5), ("b", 1)], "k string, n long")
+    table.merge(b1, 1)
+    table.merge(b1, 1)
+    table.merge(spark.createDataFrame([(None, 9)], "k string, n long"), 2)
+    expected = sorted([("a", 5), ("b", 1), (None, 9)], key=str)
+    assert sorted((tuple(r) for r in table.read().collect()), key=str) == expected
+    table.compact(3)
+    table.merge(spark.createDataFrame([("b", 7)], "k string, n long"), 4)
+    assert sorted((tuple(r) for r in table.read().collect()), key=str) == sorted([("a", 5), ("b", 7), (None, 9)], key=str)
+
+
+def test_streams_over_an_empty_log(spark, scratch):
+    from adlens.plans import streams
+    from adlens.schema import LOG_SCHEMA
+    spark.createDataFrame([], LOG_SCHEMA).write.parquet(os.path.join(scratch, "ad_log.parquet"))
+    region = streams.stream_region_funnel(spark, scratch)
+    assert region.count() == 0 and region.columns[:2] == ["provincename", "cityname"]
+    assert streams.stream_hourly_funnel(spark, scratch).count() == 0
+
+
+def test_stream_job_reads_a_log_folder(spark, odd_dir, scratch):
+    from adlens.plans import streams
+    read_log(spark, odd_dir).repartition(3).write.parquet(os.path.join(scratch, "ad_log.parquet"))
+    assert_same(streams.stream_region_funnel(spark, scratch), duckdb_over(odd_dir), reference_sql("region_report"))
