@@ -9,11 +9,12 @@ holds NULL. Everything is one projection over the scan: no shuffle, no Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.numbers import parse_double, parse_int
 from adlens.functions.times import request_time
+from adlens.operators.joins import lookup_join
 from adlens.schema import LOG_FIELDS, LOG_WIDTH, NUMERIC_FIELDS
 
 _FIELDS = "__fields"
@@ -21,9 +22,26 @@ _REQUESTDATE_POS = [n for n, _ in LOG_FIELDS].index("requestdate")
 
 
 def read_raw_lines(spark, path: str) -> DataFrame:
-    """Compressed or plain text files as ``source_file, line``; bzip2 and gzip are read natively."""
-    return spark.read.text(path).select(F.col("_metadata.file_path").alias("source_file"),
-                                        F.col("value").alias("line"))
+    """Compressed or plain text files as ``source_file, line_no, line``.
+
+    bzip2 and gzip are read natively, and bzip2 files split across tasks. ``line_no`` is the
+    exact 1-based line number in its file: lines are counted per file split, the counts are
+    summed over the earlier splits of the same file (a table with one row per split), and each
+    line adds its position inside its split. The split table is joined back as a lookup.
+    """
+    text = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("__block"),
+        F.monotonically_increasing_id().alias("__row"),
+        F.col("value").alias("line"))
+    splits = text.groupBy("source_file", "__block").agg(
+        F.count(F.lit(1)).alias("__n"), F.min("__row").alias("__first"))
+    earlier = Window.partitionBy("source_file").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("source_file", "__block", "__first",
+                            F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    numbered = lookup_join(text, offsets, ["source_file", "__block"], "inner")
+    line_no = (F.col("__before") + F.col("__row") - F.col("__first") + F.lit(1)).cast("bigint")
+    return numbered.select("source_file", line_no.alias("line_no"), "line")
 
 
 def split_fields(lines: DataFrame) -> DataFrame:

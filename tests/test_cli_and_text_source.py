@@ -33,8 +33,25 @@ def test_bzip2_lines_are_parsed(spark, scratch):
     with bz2.open(os.path.join(path, "p000.log.bz2"), "wt", encoding="utf-8") as f:
         f.write("\n".join([good, short, good + ",extra", ""]) + "\n")
     lines = RL.read_raw_lines(spark, os.path.join(scratch, "dt=*", "hour=*", "*.bz2"))
-    typed = RL.parse_log(lines.withColumn("line_no", lines["line"].isNull().cast("long")))
-    rows = typed.collect()
+    rows = RL.parse_log(lines).collect()
     assert len(rows) == 2
     assert rows[0]["advertisersid"] == 1 and rows[0]["adprice"] == 9.0 and rows[0]["sessionid"] == "s0"
     assert all(r["source_file"].endswith("p000.log.bz2") for r in lines.collect())
+    assert [(r.line_no, r.field_count) for r in RL.quarantine(lines).orderBy("line_no").collect()] == [(2, 40), (4, 1)]
+
+
+def test_line_numbers_across_splits(spark, scratch):
+    # Made-up lines whose text is their own line number, in two files read as many splits.
+    for name, count in (("a.txt", 3000), ("b.txt", 1200)):
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as f:
+            f.write("\n".join(f"{i:06d}" for i in range(1, count + 1)) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = RL.read_raw_lines(spark, os.path.join(scratch, "*.txt"))
+        assert lines.rdd.getNumPartitions() > 4
+        got = lines.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(got) == 4200
+    assert all(int(r.line) == r.line_no for r in got)
