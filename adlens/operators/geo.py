@@ -18,6 +18,7 @@ from adlens.functions.geohash import geohash
 from adlens.functions.numbers import parse_decimal_text
 from adlens.functions.text import is_blank
 from adlens.operators.joins import lookup_join
+from adlens.session import RoundTables
 
 # The service area: longitude 73 to 136 and latitude 3 to 54 (degrees).
 LON_MIN, LON_MAX = 73.0, 136.0
@@ -142,9 +143,16 @@ def fetch_missing_replies(points: DataFrame, responses: DataFrame, resolver: Res
 
 def geocode_points(points: DataFrame, responses: DataFrame, resolver: Resolver | None = None,
                    batches: int = 50) -> DataFrame:
-    """Each point with its chosen reply (all NULL and ``ok`` false when it has none)."""
+    """Each point with its chosen reply (all NULL and ``ok`` false when it has none).
+
+    With a ``resolver``, the replies fetched for points lacking an ok reply are written once
+    to the shared checkpoint folder and read back, so later actions on the result never call
+    the geocoder again.
+    """
     if resolver is not None:
-        responses = responses.unionByName(fetch_missing_replies(points, responses, resolver, batches))
+        fetched = RoundTables(points.sparkSession, "geocoder-replies").write(
+            fetch_missing_replies(points, responses, resolver, batches), "fetched")
+        responses = responses.unionByName(fetched)
     chosen = points.join(best_replies(responses), ["long", "lat"], "left")
     return chosen.select("long", "lat", *REPLY_COLUMNS, F.coalesce(F.col("ok"), F.lit(False)).alias("ok"))
 

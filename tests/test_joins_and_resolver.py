@@ -39,7 +39,10 @@ def test_resolver_called_only_for_points_without_an_ok_reply(spark):
         [("121.5", "31.2", 200, ok_body, when), ("100.1", "20.2", 500, None, when)],
         "lng string, lat string, http_status int, body string, fetched_at timestamp")
 
+    calls = spark.sparkContext.accumulator(0)
+
     def resolver(frame: pd.DataFrame) -> pd.DataFrame:
+        calls.add(len(frame))
         return pd.DataFrame({
             "lng": frame["long"], "lat": frame["lat"], "http_status": 200,
             "body": ['{"status": 0, "result": {"business": "Fetched", "pois": []}}'] * len(frame),
@@ -49,7 +52,10 @@ def test_resolver_called_only_for_points_without_an_ok_reply(spark):
     fetched = G.fetch_missing_replies(points, responses, resolver, batches=3)
     assert sorted((r.lng, r.lat) for r in fetched.collect()) == [("100.1", "20.2"), ("90.0", "45.0")]
     chosen = G.geocode_points(points, responses, resolver, batches=3)
+    before = calls.value
     assert chosen.where(F.col("ok")).count() == 3
+    assert chosen.count() == 3
+    assert calls.value == before
     areas = {(r.long, r.lat): r.areas for r in G.build_area_dictionary(points, responses, resolver).collect()}
     assert sorted(areas.values()) == [["Fetched"], ["Fetched"], ["North"]]
 
