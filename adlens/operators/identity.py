@@ -64,24 +64,38 @@ def edges_from_ids(id_lists: DataFrame) -> DataFrame:
     return lists.select(F.get(F.col("ids"), 0).alias("src"), F.explode("ids").alias("dst")).distinct()
 
 
-def remove_ids(log_ids: DataFrame, excluded: DataFrame) -> DataFrame:
-    """Drop the ids listed in ``excluded`` (column ``id``) from every ``ids`` list.
+def reduced_id_lists(id_lists: DataFrame, excluded: DataFrame) -> DataFrame:
+    """``ids, reduced``: each distinct id list and the same list without the excluded ids.
 
-    Works on distinct id lists: each list is exploded with its positions, the excluded ids are
-    removed with a size-checked lookup join, and the survivors are regrouped in their original
-    order. Lists are bounded by the 15 id columns, so each regrouped group is small. Mapping
-    the rows back is a size-checked lookup join; once the map of lists is too large to
-    broadcast, adaptive skew splitting handles a placeholder list shared by many rows.
+    Each list is exploded with its positions, the excluded ids (column ``id``) are removed with
+    a size-checked lookup join, and the survivors are regrouped in their original order. Lists
+    are bounded by the 15 id columns, so each regrouped group is small. A list whose ids are
+    all excluded maps to an empty list.
     """
-    lists = log_ids.select("ids").distinct()
+    lists = id_lists.select("ids").distinct()
     pieces = lists.select("ids", F.posexplode("ids").alias("pos", "id"))
     marked = lookup_join(pieces, excluded.select("id").distinct().withColumn("__excluded", F.lit(True)),
                          ["id"], "left")
     kept = marked.where(F.col("__excluded").isNull())
-    reduced = kept.groupBy("ids").agg(F.array_sort(F.collect_list(F.struct("pos", "id"))).alias("__kept"))
-    mapping = reduced.select("ids", F.transform("__kept", lambda s: s["id"]).alias("__reduced"))
+    regrouped = kept.groupBy("ids").agg(F.array_sort(F.collect_list(F.struct("pos", "id"))).alias("__kept"))
+    reduced = regrouped.select("ids", F.transform("__kept", lambda s: s["id"]).alias("reduced"))
+    return lists.join(reduced, "ids", "left").select(
+        "ids", F.coalesce(F.col("reduced"), F.array().cast("array<string>")).alias("reduced"))
+
+
+def apply_reduced_ids(log_ids: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Replace every row's ``ids`` by its reduced list from ``reduced_id_lists``.
+
+    A size-checked lookup join; once the map of lists is too large to broadcast, adaptive
+    skew splitting handles a placeholder list shared by many rows.
+    """
     joined = lookup_join(log_ids, mapping, ["ids"], "left", fallback="shuffle")
-    return joined.withColumn("ids", F.coalesce(F.col("__reduced"), F.array().cast("array<string>"))).drop("__reduced")
+    return joined.withColumn("ids", F.coalesce(F.col("reduced"), F.array().cast("array<string>"))).drop("reduced")
+
+
+def remove_ids(log_ids: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Drop the ids listed in ``excluded`` (column ``id``) from every ``ids`` list, in order."""
+    return apply_reduced_ids(log_ids, reduced_id_lists(log_ids, excluded))
 
 
 def hub_ids(log: DataFrame, threshold: int = 100) -> DataFrame:

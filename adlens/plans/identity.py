@@ -11,6 +11,7 @@ from adlens.operators import identity as I
 from adlens.operators import profiles as Pr
 from adlens.operators.tags import tag_events as _tag_events
 from adlens.plans.tags import default_taggers
+from adlens.session import RoundTables
 from adlens.sources.tables import read_log
 
 HUB_THRESHOLD = 100
@@ -95,13 +96,18 @@ def unified_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unified_profiles_without_hubs(spark: SparkSession, base_dir: str, excluded: DataFrame | None = None) -> DataFrame:
-    """Component profiles after removing hub ids (by default those linked to 100 or more ids)."""
+    """Component profiles after removing hub ids (by default those linked to 100 or more ids).
+
+    The hub-free version of every distinct id list is built once and written; the graph is
+    built from those lists alone, and the tagged rows take their reduced lists by lookup.
+    """
     log = read_log(spark, base_dir)
     if excluded is None:
         excluded = I.hub_ids(log, HUB_THRESHOLD).select("id")
-    reduced_ids = I.remove_ids(log.select(I.device_ids().alias("ids")), excluded)
-    comps = C.connected_components(I.edges_from_ids(reduced_ids))
-    tagged = I.remove_ids(tagged_ids(spark, base_dir, log), excluded)
+    mapping = RoundTables(spark, "hub-free-id-lists").write(
+        I.reduced_id_lists(log.select(I.device_ids().alias("ids")), excluded), "lists")
+    comps = C.connected_components(I.edges_from_ids(mapping.select(F.col("reduced").alias("ids"))))
+    tagged = I.apply_reduced_ids(tagged_ids(spark, base_dir, log), mapping)
     return Pr.unified_profiles(Pr.distinct_observations(tagged), comps)
 
 
