@@ -122,7 +122,8 @@ def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS)
 
     The loop stops after a round in which neither step changed an edge: the core is then a
     set of stars, each centred on its component's smallest id. Raises
-    ``ComponentsDidNotConverge`` rather than returning a partial result.
+    ``ComponentsDidNotConverge`` rather than returning a partial result. The labels are
+    written once, so every consumer reads a table instead of re-running the assembly.
     """
     tables = RoundTables(edges.sparkSession, "identity-components")
     base = tables.write(edges.select("src", "dst"), "input")
@@ -142,9 +143,9 @@ def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS)
                    .groupBy("id").agg(F.min("label").alias("label")))
     lowest_leaf = leaf_labels.groupBy("label").agg(F.min("id").alias("lowest_leaf"))
     labelled = nodes.join(provisional, "id", "left").withColumn("label", F.coalesce(F.col("label"), F.col("id")))
-    final = labelled.join(lowest_leaf, "label", "left")
-    return final.select("id", F.least(F.col("label"), F.coalesce(F.col("lowest_leaf"), F.col("label")))
-                        .alias("component"))
+    final = labelled.join(lowest_leaf, "label", "left").select(
+        "id", F.least(F.col("label"), F.coalesce(F.col("lowest_leaf"), F.col("label"))).alias("component"))
+    return tables.write(final, "components")
 
 
 def component_sizes(components: DataFrame, first_ids: DataFrame) -> DataFrame:
