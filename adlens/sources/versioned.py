@@ -16,10 +16,22 @@ _PREFIX = "v="
 
 
 class KeyedResultTable:
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+    """Versions of a keyed result table; see the module docstring.
+
+    ``keep_versions`` bounds the versions kept from this object's own writes: after each
+    merge, older versions written by this object in this run are removed, always keeping at
+    least the newest two so a replayed batch still finds its predecessor. Versions written
+    by earlier runs are never touched. ``None`` keeps everything.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], keep_versions: int | None = 3):
+        if keep_versions is not None and keep_versions < 2:
+            raise ValueError("keep_versions must be at least 2")
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
+        self.keep_versions = keep_versions
+        self._written: list[int] = []
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -65,6 +77,18 @@ class KeyedResultTable:
             merged.write.mode("overwrite").parquet(self.version_path(batch_id))
         finally:
             batch.unpersist()
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        self._prune()
+
+    def _prune(self) -> None:
+        if self.keep_versions is None:
+            return
+        newest = sorted(self._written)
+        for version in newest[:-self.keep_versions]:
+            jvm, _, fs = self._fs()
+            fs.delete(jvm.org.apache.hadoop.fs.Path(self.version_path(version)), True)
+            self._written.remove(version)
 
 
 class KeyedChangeLog:

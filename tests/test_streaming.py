@@ -92,3 +92,14 @@ def test_stream_job_reads_a_log_folder(spark, odd_dir, scratch):
     from adlens.plans import streams
     read_log(spark, odd_dir).repartition(3).write.parquet(os.path.join(scratch, "ad_log.parquet"))
     assert_same(streams.stream_region_funnel(spark, scratch), duckdb_over(odd_dir), reference_sql("region_report"))
+
+
+def test_old_versions_of_this_run_are_pruned(spark, scratch):
+    path = os.path.join(scratch, "t")
+    earlier = KeyedResultTable(spark, path, ["k"], keep_versions=None)
+    earlier.merge(spark.createDataFrame([("a", 1)], "k string, n long"), 0)
+    table = KeyedResultTable(spark, path, ["k"], keep_versions=2)
+    for i in range(1, 6):
+        table.merge(spark.createDataFrame([("a", i), (f"k{i}", i)], "k string, n long"), i)
+    assert table.versions() == [0, 4, 5]
+    assert sorted(map(tuple, table.read().collect())) == [("a", 5), ("k1", 1), ("k2", 2), ("k3", 3), ("k4", 4), ("k5", 5)]
