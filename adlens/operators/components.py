@@ -77,9 +77,8 @@ def _round(e: DataFrame, store: RoundTables, n: int) -> tuple[DataFrame, int]:
     return flagged, flagged.where(F.col("changed")).count()
 
 
-def _iterate(core: DataFrame, max_rounds: int) -> DataFrame:
+def _iterate(core: DataFrame, max_rounds: int, store: RoundTables) -> DataFrame:
     """``id, component`` for the nodes of ``core`` (canonical edges ``a < b``)."""
-    store = RoundTables(core.sparkSession, "identity-components-rounds")
     e = core.withColumn("changed", F.lit(False))
     for n in range(max_rounds):
         flagged, changes = _round(e, store, n)
@@ -131,7 +130,8 @@ def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS)
     und = tables.write(_undirected(base), "undirected")
     core, leaf_edges = _split_leaves(und)
     leaf_edges = tables.write(leaf_edges, "leaf-edges")
-    core_labels = _iterate(tables.write(core, "core"), max_rounds)
+    rounds = RoundTables(edges.sparkSession, "identity-components-rounds")
+    core_labels = _iterate(tables.write(core, "core"), max_rounds, rounds)
 
     anchors = leaf_edges.select(F.col("anchor").alias("id")).distinct()
     anchor_labels = anchors.join(core_labels, "id", "left").select(
@@ -145,7 +145,10 @@ def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS)
     labelled = nodes.join(provisional, "id", "left").withColumn("label", F.coalesce(F.col("label"), F.col("id")))
     final = labelled.join(lowest_leaf, "label", "left").select(
         "id", F.least(F.col("label"), F.coalesce(F.col("lowest_leaf"), F.col("label"))).alias("component"))
-    return tables.write(final, "components")
+    result = tables.write(final, "components")
+    rounds.remove_all_except()
+    tables.remove_all_except("components")
+    return result
 
 
 def component_sizes(components: DataFrame, first_ids: DataFrame) -> DataFrame:

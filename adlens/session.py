@@ -85,6 +85,13 @@ class RoundTables:
             self._delete(path)
         self._made = self._made[-1:]
 
+    def remove_all_except(self, *names: str) -> None:
+        """Remove every table this object wrote except the named ones."""
+        keep = {f"{self.root}/{n}" for n in names}
+        for path in [p for p in self._made if p not in keep]:
+            self._delete(path)
+        self._made = [p for p in self._made if p in keep]
+
     def _delete(self, path: str) -> None:
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
