@@ -1,6 +1,7 @@
 """Identity graph and profiles: reference SQL comparisons and hand-worked cases."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from adlens.operators import components as C
 from adlens.operators import identity as I
@@ -132,3 +133,33 @@ def test_top_tags_split_by_salt_equals_plain_ranking(spark):
         cand = sorted([(t, w) for q, t, w in rows if q == p and w > 0], key=lambda x: (-x[1], x[0]))[:5]
         expected += [(p, i + 1, t, w) for i, (t, w) in enumerate(cand)]
     assert got == expected
+
+
+def test_placeholder_hub_fuses_devices_until_removed(spark):
+    # Made-up devices: 150 rows share one all-zero imei placeholder, each with its own mac.
+    rows = [{"sessionid": f"s{i:03d}", "imei": "000000000000000", "mac": f"m{i:03d}", "keywords": f"k{i % 7}"}
+            for i in range(150)]
+    log = _log(spark, rows)
+    from adlens.operators.tags import keyword_tagger, tag_events
+    words = spark.createDataFrame([], "word string")
+    tagged = tag_events(log, [keyword_tagger(words)], keep=("sessionid", *I.ID_COLUMN_NAMES)).select(
+        "sessionid", I.device_ids().alias("ids"), "tags")
+    hubs = I.hub_ids(log, 100).collect()
+    assert [(r.id, r.linked) for r in hubs] == [("TM: 000000000000000", 150)]
+    fused = Pr.unified_profiles(Pr.distinct_observations(tagged), C.connected_components(I.edges_from_ids(tagged)))
+    assert fused.select("profile_id").distinct().count() == 1
+    reduced = I.remove_ids(tagged, I.hub_ids(log, 100).select("id"))
+    split = Pr.unified_profiles(Pr.distinct_observations(reduced), C.connected_components(I.edges_from_ids(reduced)))
+    assert split.select("profile_id").distinct().count() == 150
+    assert split.agg(F.sum("weight")).first()[0] == 150
+
+
+def test_empty_log_gives_empty_profiles(spark):
+    log = _log(spark, [])
+    from adlens.operators.tags import keyword_tagger, tag_events
+    tagged = tag_events(log, [keyword_tagger(spark.createDataFrame([], "word string"))],
+                        keep=("sessionid", *I.ID_COLUMN_NAMES)).select("sessionid", I.device_ids().alias("ids"), "tags")
+    obs = Pr.distinct_observations(tagged)
+    assert Pr.primary_id_profiles(obs).count() == 0
+    assert Pr.pack_profiles(Pr.primary_id_profiles(obs)).count() == 0
+    assert Pr.unified_profiles(obs, C.connected_components(I.edges_from_ids(tagged))).count() == 0
