@@ -44,3 +44,30 @@ def test_area_dictionary_refresh_keeps_versions(spark, sf001, scratch):
     assert first.count() == geo._areas(spark, sf001).count()
     fresh = merged.where(F.col("from_lookup")).select("geohash", "address", "areas")
     assert fresh.exceptAll(latest).count() == 0
+
+
+def test_nightly_run_from_delivered_files(spark, data_root, scratch):
+    import bz2
+
+    from adlens.plans.nightly import run_nightly
+    from adlens.sources.dictionaries import read_text_lines
+    base = os.path.join(data_root, "sf0.001")
+    raw = read_table(spark, base, "raw_log").orderBy("source_file", "line_no").collect()
+    landing = os.path.join(scratch, "landing")
+    files = {}
+    for r in raw:
+        files.setdefault(r.source_file, []).append(r.line)
+    for i, (name, lines) in enumerate(sorted(files.items())):
+        folder = os.path.join(landing, os.path.dirname(name))
+        os.makedirs(folder, exist_ok=True)
+        with bz2.open(os.path.join(folder, f"p{i:03d}.log.bz2"), "wt", encoding="utf-8", newline="\n") as f:
+            f.write("\n".join(lines) + "\n")
+    dictionary = os.path.join(scratch, "apps.txt")
+    apps = read_table(spark, base, "app_lines").orderBy("line_no").collect()
+    with open(dictionary, "w", encoding="utf-8", newline="\n") as f:
+        f.write("\n".join(r.line for r in apps) + "\n")
+    lines = RL.read_raw_lines(spark, os.path.join(landing, "adlog", "dt=*", "hour=*", "*.bz2"))
+    out = run_nightly(spark, lines, read_text_lines(spark, dictionary), base, os.path.join(scratch, "out"),
+                      "2026-11-08 00:00:00")
+    assert spark.read.parquet(out.log).count() == RL.parse_log(read_table(spark, base, "raw_log")).count()
+    assert spark.read.parquet(out.quarantine).count() == RL.quarantine(read_table(spark, base, "raw_log")).count()
