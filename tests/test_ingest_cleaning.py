@@ -69,3 +69,20 @@ def test_epoch_formatting_ignores_the_session_time_zone(spark):
         assert df.select(format_epoch_millis(F.col("s"))).first()[0] == "2026-11-01 00:00:23"
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_time_based_jobs_ignore_the_session_time_zone(spark, sf001):
+    from adlens.plans import approx, identity, ingest, reports, tags
+    from tests.compare import rows_of_spark
+    jobs = [reports.hourly_funnel, reports.daily_funnel, ingest.late_rows_report, approx.approx_devices_per_day,
+            tags.keyword_trends, C.format_epoch_millis, identity.profile_run_compare]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = [rows_of_spark(job(spark, sf001)) for job in jobs]
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        local = [rows_of_spark(job(spark, sf001)) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    for job, a, b in zip(jobs, utc, local):
+        assert a == b, job.__name__
