@@ -86,3 +86,20 @@ def test_time_based_jobs_ignore_the_session_time_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", previous)
     for job, a, b in zip(jobs, utc, local):
         assert a == b, job.__name__
+
+
+def test_parsing_jobs_agree_with_and_without_ansi_mode(spark, odd_dir):
+    from adlens.plans import geo, ingest, reports
+    from tests.compare import rows_of_spark
+    jobs = [ingest.ingest_raw_log, ingest.ingest_parse_report, C.clean_decimal_map, C.format_epoch_millis,
+            C.substitute_params, geo.bounding_box_rows, geo.assign_geohash, reports.hourly_funnel]
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        strict = [rows_of_spark(job(spark, odd_dir)) for job in jobs]
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        lenient = [rows_of_spark(job(spark, odd_dir)) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+    for job, a, b in zip(jobs, strict, lenient):
+        assert a == b, job.__name__
