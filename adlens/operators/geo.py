@@ -108,12 +108,15 @@ def extract_areas(responses: DataFrame) -> DataFrame:
 def best_replies(responses: DataFrame) -> DataFrame:
     """One reply per text point: ok first, then latest ``fetched_at``, then greatest body.
 
+    The HTTP status breaks any remaining tie, so the choice never depends on row order.
+
     Pre-aggregating here, before any join, collapses a popular point fetched in every batch
     to one row with map-side partial aggregation.
     """
     ranked = responses.select(
         F.col("lng").alias("long"), "lat",
-        F.struct(reply_ok(F.col("http_status"), F.col("body")).alias("ok"), "fetched_at", "body").alias("__rank"),
+        F.struct(reply_ok(F.col("http_status"), F.col("body")).alias("ok"), "fetched_at", "body",
+                 "http_status").alias("__rank"),
         F.struct(*REPLY_COLUMNS).alias("__reply"),
     )
     best = ranked.groupBy("long", "lat").agg(F.max_by("__reply", "__rank").alias("__reply"),
