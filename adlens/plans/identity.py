@@ -130,10 +130,17 @@ def profile_run_compare(spark: SparkSession, base_dir: str, cutoff: str = EARLIE
     """Profiles that appeared, vanished or changed between an earlier and a later run.
 
     The earlier run packs only rows requested before ``cutoff``; the later run packs all rows.
+    The log is tagged once and both runs read the same tagged rows.
     """
     log = read_log(spark, base_dir)
-    earlier_rows = log.where(request_time(F.col("requestdate")) < F.lit(cutoff).cast("timestamp_ntz"))
-    return Pr.compare_runs(pack_profiles(spark, base_dir, earlier_rows), pack_profiles(spark, base_dir, log))
+    tagged = _tag_events(log, default_taggers(spark, base_dir), keep=("requestdate", *I.ID_COLUMN_NAMES)).select(
+        "requestdate", I.device_ids().alias("ids"), "tags")
+    earlier = tagged.where(request_time(F.col("requestdate")) < F.lit(cutoff).cast("timestamp_ntz"))
+
+    def packed(rows: DataFrame) -> DataFrame:
+        return Pr.pack_profiles(Pr.primary_id_profiles(Pr.distinct_observations(rows)))
+
+    return Pr.compare_runs(packed(earlier), packed(tagged))
 
 
 def profile_snapshot(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
