@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.functions.times import request_time
 from adlens.operators import tags as T
 from adlens.operators.geo import current_areas
-from adlens.functions.times import request_time
-from adlens.sources.dictionaries import app_dictionary, app_dictionary_conflicts as _conflicts, stop_words
+from adlens.sources.dictionaries import app_dictionary, stop_words
+from adlens.sources.dictionaries import app_dictionary_conflicts as _conflicts
 from adlens.sources.tables import read_log, read_table
 
 
