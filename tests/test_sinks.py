@@ -56,3 +56,17 @@ def test_profile_snapshot_replaces_only_its_run(spark, scratch):
     K.write_profile_snapshot(p2, path, "2026-11-08 00:00:00")
     got = sorted(map(tuple, K.read_profile_snapshots(spark, path).collect()))
     assert got == [("2026-11-07 00:00:00", "TM: 1", "K x,1"), ("2026-11-08 00:00:00", "TM: 2", "K y,2")]
+
+
+def test_partitioned_log_prunes_days(spark, odd_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from adlens.functions.times import request_time
+    from adlens.sources.tables import read_log
+    log = read_log(spark, odd_dir).withColumn("day", F.to_date(request_time(F.col("requestdate"))).cast("string"))
+    path = os.path.join(scratch, "log")
+    K.write_log(log, path, partition_by=["day"])
+    back = spark.read.parquet(path).where(F.col("day") == "2026-11-03")
+    plan = back._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    assert back.count() == log.where(F.col("day") == "2026-11-03").count() > 0
