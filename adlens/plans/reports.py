@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adlens.operators import reports as R
 from adlens.operators.funnel import EXCLUSIVE, INDEPENDENT, funnel_totals as _totals
 from adlens.sources.dictionaries import app_dictionary
+from adlens.sources.sinks import text_report_lines
 from adlens.sources.tables import read_log, read_table
 
 
@@ -101,3 +102,8 @@ def region_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_apps_by_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 dictionary app names with the highest spend."""
     return R.top_apps_by_spend(read_log(spark, base_dir), _apps(spark, base_dir))
+
+
+def region_report_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The exclusive region report as comma-joined text lines, as written to text files."""
+    return text_report_lines(R.region_report_exclusive(read_log(spark, base_dir)))

@@ -20,3 +20,29 @@ def test_report_matches_reference_sql(spark, request, name, which):
     base = request.getfixturevalue(which)
     df = getattr(P, name)(spark, base)
     assert_same(df, duckdb_over(base), reference_sql(name))
+
+
+def test_region_report_text_round_trip(spark, odd_dir):
+    from adlens.sources.sinks import TEXT_REPORT_ORDER
+    lines = [r.value for r in P.region_report_text(spark, odd_dir).collect()]
+    report = P.region_report_exclusive(spark, odd_dir).collect()
+    assert len(lines) == len(report)
+
+    def as_text(v):
+        return "null" if v is None else v
+
+    expected = set()
+    for r in report:
+        parts = []
+        for c in TEXT_REPORT_ORDER:
+            v = r[c]
+            parts.append(as_text(v) if c in ("provincename", "cityname") else repr(float(v)))
+        expected.add(tuple(parts))
+    parsed = set()
+    for line in lines:
+        fields = line.split(",")
+        head, numbers = fields[:-9], fields[-9:]
+        parsed.add((",".join(head[:-1]) if len(head) > 2 else head[0], head[-1],
+                    *[repr(float(x)) for x in numbers]))
+    assert len(parsed) == len(expected)
+    assert {p[2:] for p in parsed} == {e[2:] for e in expected}
