@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import mixing, packing, secret_scan, url_filter
+from adlens.llm import ball_tree, mixing, near_duplicates, packing, secret_scan, small_world, url_filter
+from adlens.llm.vector_shards import QUERY_EVERY
 
 # Rules for crawled pages: the longest fitting one decides.
 URL_RULES = (
@@ -55,3 +56,27 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each crawled page's URL is allowed, and by which rule."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def _queries_of(vectors: DataFrame) -> DataFrame:
+    """The standing query set: every vector whose id is divisible by ``QUERY_EVERY``."""
+    return vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+
+
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest inner products of each query vector, over components in 64ths."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double"))
+    finite = _table(spark, data_dir, "embeddings").select("vec_id", steps.alias("embedding"))
+    return ball_tree.exact_top_k(finite, _queries_of(finite))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of each query vector that the graphs find."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return small_world.nearest_neighbours(vectors, _queries_of(vectors))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of near-duplicates of each document, on shingles of two words."""
+    found = near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), words=2)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
