@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import ball_tree, mixing, near_duplicates, packing, secret_scan, small_world, url_filter
+from adlens.llm import ball_tree, mixing, near_duplicates, packing, repeated_bytes, secret_scan, small_world, url_filter
 from adlens.llm.vector_shards import QUERY_EVERY
 
 # Rules for crawled pages: the longest fitting one decides.
@@ -80,3 +80,11 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The component of near-duplicates of each document, on shingles of two words."""
     found = near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), words=2)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing byte strings that occur elsewhere leaves of each document."""
+    kept = repeated_bytes.remove_repeated_bytes(_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return kept.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))

@@ -105,3 +105,48 @@ def window_minima(values: np.ndarray, n: int) -> np.ndarray:
         size *= 2
     rest = n - size
     return (np.minimum(total[:len(total) - rest], total[rest:]) if len(total) > rest else total[:0]) if rest else total
+
+
+def _inverse_base() -> np.uint64:
+    inverse = pow(int(_BASE), -1, 1 << 64)
+    return np.uint64(inverse)
+
+
+_inverses = np.ones(1, np.uint64)
+
+
+def inverse_powers(n: int) -> np.ndarray:
+    global _inverses
+    if len(_inverses) < n:
+        _inverses = np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(max(n, 2 * len(_inverses)), _inverse_base()))])
+    return _inverses[:n]
+
+
+class Hashed:
+    """Hashes of any stretch of a sequence of values, from running sums."""
+
+    def __init__(self, values: np.ndarray):
+        values = values.astype(np.uint64) + np.uint64(1)
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers(len(values)))])
+        self.back = inverse_powers(len(values) + 1)
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.back[starts])
+
+    def windows(self, n: int) -> np.ndarray:
+        """Hash of every ``n`` consecutive values."""
+        if len(self.sums) <= n:
+            return np.zeros(0, np.uint64)
+        return mix((self.sums[n:] - self.sums[:-n]) * self.back[:len(self.sums) - n])
+
+
+def anchors(grams: np.ndarray, width: int, valid: np.ndarray) -> np.ndarray:
+    """Positions that stand for the windows over ``width`` consecutive grams.
+
+    A window is represented by its smallest gram, the first of equals, so equal windows have their
+    anchor at the same place. Only windows whose start is ``valid`` count.
+    """
+    keys = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
+    least = window_minima(keys, width)
+    chosen = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)[np.flatnonzero(valid[:len(least)])]
+    return np.unique(chosen[np.concatenate([[True], chosen[1:] != chosen[:-1]])]) if len(chosen) else chosen
