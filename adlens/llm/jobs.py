@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import ball_tree, mixing, near_duplicates, packing, repeated_bytes, secret_scan, small_world, url_filter
+from adlens.llm import ball_tree, mixing, near_duplicates, packing, repeated_bytes, repeated_passages, secret_scan, small_world, toxicity, url_filter
 from adlens.llm.vector_shards import QUERY_EVERY
 
 # Rules for crawled pages: the longest fitting one decides.
@@ -88,3 +88,16 @@ def without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
     return kept.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_later_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing passages that started earlier leaves of each document."""
+    kept = repeated_passages.remove_later_passages(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected toxicity grade of each document, by a model fitted on the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(docs, _table(spark, data_dir, "labels"))
+    return toxicity.grade_documents(docs.select("doc_id", "text"), model).drop("text")

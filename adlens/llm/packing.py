@@ -56,7 +56,7 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         words = text.encode("utf-8", "replace").split()
-        new = list(set(words) - self.known.keys())
+        new = [w for w in set(words) if w not in self.known]
         if new:
             if len(self.known) + len(new) > _CACHED_WORDS:
                 self.known, new = {}, list(set(words))

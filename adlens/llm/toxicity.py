@@ -29,7 +29,9 @@ MAX_LABELLED = 6_000
 PREFIXES = (4, 5, 6, 7)
 STEPS = 300
 PENALTY = 4e-4
+MAX_FEATURES = 4_096  # those that lean most towards or away from the higher grades
 MIN_TEXTS = 3  # features of fewer labelled texts tell nothing about others
+LIMIT = 0.3  # expected grade above which a document counts as toxic
 _EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 _CACHED_WORDS = 500_000
 
@@ -63,19 +65,23 @@ def fit_ordinal(slots: list[np.ndarray], grades: np.ndarray, steps: int = STEPS,
     ``slots`` holds each text's feature slots, repeated per distinct word.
     """
     top = int(grades.max(initial=0))
-    owner = np.repeat(np.arange(len(slots)), [len(s) for s in slots])
-    flat = np.concatenate([*slots, np.zeros(0, np.int64)]).astype(np.int64)
-    spread = np.bincount(np.unique(owner * SLOTS + flat) % SLOTS, minlength=SLOTS)
-    shared = spread[flat] >= MIN_TEXTS
-    owner, flat = owner[shared], flat[shared]
-    used, column = np.unique(flat, return_inverse=True)
-    scale = 1 / np.sqrt(np.bincount(column, minlength=len(used)) + 1.0)
-    value = scale[column]
     passed = grades[:, None] > np.arange(max(top, 1))[None, :]
     rate = np.clip(passed.mean(0), 1e-4, 1 - 1e-4) if len(grades) else np.full(1, 1e-4)
     theta = -np.log(rate / (1 - rate))
     if not len(grades) or not top:
         return OrdinalModel(np.zeros(SLOTS), theta)
+    owner = np.repeat(np.arange(len(slots)), [len(s) for s in slots])
+    pairs, value = np.unique(owner * SLOTS + np.concatenate(slots), return_counts=True)
+    owner, column = pairs // SLOTS, pairs % SLOTS
+    spread = np.bincount(column, minlength=SLOTS)
+    lean = np.bincount(column, value * (passed - rate).sum(1)[owner], SLOTS) / np.sqrt(spread + 1.0)
+    used = np.sort(np.argsort(-np.abs(np.where(spread >= MIN_TEXTS, lean, 0)), kind="stable")[:MAX_FEATURES])
+    place = np.full(SLOTS, -1)
+    place[used] = np.arange(len(used))
+    own = place[column] >= 0
+    owner, column = owner[own], place[column[own]]
+    scale = 1 / np.sqrt(spread[used] + 1.0)
+    value = value[own] * scale[column]
     w, speed, speed_theta = np.zeros(len(used)), np.full(len(used), 1e-8), np.full(len(theta), 1e-8)
     for _ in range(steps):
         score = np.bincount(owner, value * w[column], len(grades))
@@ -91,3 +97,53 @@ def fit_ordinal(slots: list[np.ndarray], grades: np.ndarray, steps: int = STEPS,
     weights = np.zeros(SLOTS)
     weights[used] = w * scale
     return OrdinalModel(weights, theta)
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, grade: str = "toxic", most: int = MAX_LABELLED) -> OrdinalModel:
+    """Fit on at most ``most`` labelled documents, chosen by a hash of their ids.
+
+    ``labels`` has ``doc_id`` and a column of whole grades from 0.
+    """
+    chosen = (labels.select("doc_id", F.col(grade).cast("int").alias("grade")).where(F.col("grade").isNotNull())
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+
+    def slots(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            own = [[s for w in distinct_words(text) for s in word_slots(w)] for text in part["text"]]
+            yield pd.DataFrame({"doc_id": part["doc_id"], "grade": part["grade"], "slots": own})
+
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "grade", "text")
+            .mapInPandas(slots, "doc_id long, grade int, slots array<int>").toPandas().sort_values("doc_id"))
+    return fit_ordinal([np.asarray(s, np.int64) for s in rows["slots"]], rows["grade"].to_numpy(int))
+
+
+def severity(model: OrdinalModel):
+    """A column function: the expected grade of each text."""
+    used = np.flatnonzero(model.weights)
+    weight_of = dict(zip(used.tolist(), model.weights[used].tolist()))
+    known: dict[str, tuple[str, float] | None] = {}
+
+    def weigh(word: str) -> tuple[str, float] | None:
+        weight = sum(weight_of.get(s, 0.0) for s in word_slots(word))
+        return (word.lower().strip(_EDGES), weight) if weight else None
+
+    thresholds = OrdinalModel(np.zeros(0), model.thresholds)
+
+    @F.pandas_udf("double")
+    def graded(texts: pd.Series) -> pd.Series:
+        scores = []
+        for text in texts:
+            words = set((text or "").split())
+            if len(known) > _CACHED_WORDS:
+                known.clear()
+            known.update([(w, weigh(w)) for w in words if w not in known])
+            scores.append(sum(weight for _, weight in sorted(set(map(known.__getitem__, words)) - {None})))
+        return pd.Series(thresholds.severity(np.array(scores, float)))
+
+    return graded
+
+
+def grade_documents(docs: DataFrame, model: OrdinalModel, limit: float = LIMIT) -> DataFrame:
+    """Add ``severity``, the expected grade, and ``toxic``, whether it exceeds ``limit``."""
+    kept = [c for c in docs.columns if c not in ("severity", "toxic")]
+    return docs.withColumn("severity", severity(model)("text")).select(*kept, "severity").withColumn("toxic", F.col("severity") > limit)
