@@ -28,10 +28,11 @@ SLOTS = 1 << 18
 MAX_LABELLED = 6_000
 PREFIXES = (4, 5, 6, 7)
 STEPS = 300
-PENALTY = 4e-4
+PENALTY = 1e-3
+RATE = 3.0
 MAX_FEATURES = 4_096  # those that lean most towards or away from the higher grades
 MIN_TEXTS = 3  # features of fewer labelled texts tell nothing about others
-LIMIT = 0.3  # expected grade above which a document counts as toxic
+LIMIT = 0.5  # expected grade above which a document counts as toxic
 _EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 _CACHED_WORDS = 500_000
 
@@ -88,7 +89,7 @@ def fit_ordinal(slots: list[np.ndarray], grades: np.ndarray, steps: int = STEPS,
         wrong = 1 / (1 + np.exp(np.clip(theta[None, :] - score[:, None], -60, 60))) - passed
         slope = np.bincount(column, value * wrong.sum(1)[owner], len(used)) / len(grades)
         speed += slope ** 2
-        step = 0.3 / np.sqrt(speed)
+        step = RATE / np.sqrt(speed)
         w -= step * slope
         w = np.sign(w) * np.maximum(np.abs(w) - step * penalty * scale, 0)
         slope = -wrong.mean(0)
