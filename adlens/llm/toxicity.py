@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SLOTS = 1 << 18
-MAX_LABELLED = 6_000
+MAX_LABELLED = 4_000
 PREFIXES = (4, 5, 6, 7)
 STEPS = 300
 PENALTY = 1e-3
@@ -110,12 +110,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, grade: str = "toxic", most:
 
     def slots(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            own = [[s for w in distinct_words(text) for s in word_slots(w)] for text in part["text"]]
+            own = [np.array([s for w in distinct_words(text) for s in word_slots(w)], "<i4").tobytes() for text in part["text"]]
             yield pd.DataFrame({"doc_id": part["doc_id"], "grade": part["grade"], "slots": own})
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "grade", "text")
-            .mapInPandas(slots, "doc_id long, grade int, slots array<int>").toPandas().sort_values("doc_id"))
-    return fit_ordinal([np.asarray(s, np.int64) for s in rows["slots"]], rows["grade"].to_numpy(int))
+            .mapInPandas(slots, "doc_id long, grade int, slots binary").collect())
+    rows.sort(key=lambda r: r["doc_id"])
+    return fit_ordinal([np.frombuffer(r["slots"], "<i4") for r in rows], np.array([r["grade"] for r in rows], int))
 
 
 def severity(model: OrdinalModel):
