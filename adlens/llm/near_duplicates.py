@@ -12,8 +12,8 @@ says, and the registers of a union are the larger of both.
 3. A likelihood estimate from the registers drops hopeless pairs. The others are confirmed on the
    full sets, and links join documents into components.
 4. Buckets that still hold more than one component are compared completely, but only between
-   components. No link that the bands can see is missed, and large groups cost little, since
-   most of their members are joined by then.
+   components, in blocks of bounded size, and one link per component is enough. No link that the
+   bands can see is missed, and what comes out grows with the members, not with their pairs.
 
 Two sets of similarity 0.8 share no band with probability 6e-5; closer ones far less.
 
@@ -44,6 +44,7 @@ REGISTERS = BANDS * BAND_REGISTERS
 BASE = 1.001
 RATE = 20.0
 BUCKET_PART = 1_000
+WALKS = 4  # different orders in which buckets are walked
 MARGIN = 0.17  # five standard errors of the estimate below the threshold
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 _SKETCH = "doc_id long, n_shingles long, low long, high long, registers binary, bands array<long>"
@@ -123,10 +124,8 @@ def _likely(least: float):
     return likely
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame, words: int, similarity: float, tables: RoundTables, name: str) -> DataFrame:
-    """The pairs ``src, dst`` whose full sets are similar enough."""
-    pairs = tables.write(pairs, f"{name}-candidates")
-    ids = pairs.select(F.col("src").alias("doc_id")).union(pairs.select("dst")).distinct()
+def _full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """``id, shingles``: the whole sorted shingle sets of the documents in ``ids``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,40 +133,54 @@ def _confirm(pairs: DataFrame, docs: DataFrame, words: int, similarity: float, t
                 ends = np.cumsum(counts)
                 own = [values[e - n:e].tobytes() for e, n in zip(ends, counts)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(counts)).cast(pa.int64()), pa.array(own, pa.binary())],
-                                                 ["doc_id", "shingles"])
+                                                 ["id", "shingles"])
+
+    return docs.select("doc_id", "text").join(ids.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(
+        sets, "id long, shingles binary")
+
+
+def _similar(a: bytes, b: bytes, limit: int) -> bool:
+    """Whether two sets have a similarity of at least ``limit`` ten-thousandths."""
+    both = np.sort(np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)]), kind="stable")
+    common = int((both[1:] == both[:-1]).sum())
+    return 10_000 * common >= limit * (len(both) - common)
 
-    full = tables.write(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-                        .mapInArrow(sets, "doc_id long, shingles binary"), f"{name}-sets")
+
+def _confirm(pairs: DataFrame, docs: DataFrame, words: int, similarity: float, tables: RoundTables) -> DataFrame:
+    """The pairs ``src, dst`` whose full sets are similar enough."""
+    pairs = tables.write(pairs, "candidates")
+    ids = pairs.select(F.col("src").alias("id")).union(pairs.select("dst"))
+    full = tables.write(_full_sets(docs, ids, words), "candidate-sets")
     limit = round(similarity * 10_000)
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        out = []
-        for x, y in zip(a, b):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = np.sort(np.concatenate([x, y]), kind="stable")
-            common = int((both[1:] == both[:-1]).sum())
-            out.append(10_000 * common >= limit * (len(both) - common))
-        return pd.Series(out, dtype=bool)
-
-    left, right = (full.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"{c}_set")) for c in ("src", "dst"))
-    return tables.write(pairs.join(left, "src").join(right, "dst").where(similar("src_set", "dst_set")).select("src", "dst"), f"{name}-links")
-
-
-def _between_components(members: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Likely pairs of one part of a bucket: strays against all rows of other components."""
-    members = members.sort_values("id").drop_duplicates("id")
-    registers, sizes = _matrix(members["registers"]), members["n_shingles"].to_numpy(float)
-    ids, labels = members["id"].to_numpy(), members["label"].to_numpy()
-    src, dst = [], []
-    for i in np.flatnonzero(members["stray"].to_numpy()):
-        other = np.flatnonzero((labels != labels[i]) & (sizes >= 0.5 * sizes[i]) & (sizes <= 2 * sizes[i]))
-        if len(other):
-            near = other[estimate_similarity(np.broadcast_to(registers[i], (len(other), REGISTERS)), registers[other],
-                                             np.full(len(other), sizes[i]), sizes[other]) >= least]
-            src += [np.minimum(ids[near], ids[i])]
-            dst += [np.maximum(ids[near], ids[i])]
-    return pd.DataFrame({"src": np.concatenate(src), "dst": np.concatenate(dst)} if src else {"src": [], "dst": []}).drop_duplicates()
+        return pd.Series([_similar(x, y, limit) for x, y in zip(a, b)], dtype=bool)
+
+    left, right = (full.select(F.col("id").alias(c), F.col("shingles").alias(f"{c}_set")) for c in ("src", "dst"))
+    return tables.write(pairs.join(left, "src").join(right, "dst").where(similar("src_set", "dst_set")).select("src", "dst"), "links")
+
+
+def _between_components(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """Links of the rows that ask to rows at home, one for each other component at most."""
+    home = rows[~rows["asks"]].sort_values("id", ignore_index=True)
+    registers, sizes, ids, labels = _matrix(home["registers"]), home["n_shingles"].to_numpy(float), home["id"].to_numpy(), home["label"].to_numpy()
+    full, links, limit = home["shingles"].tolist(), [], round(similarity * 10_000)
+    for row in rows[rows["asks"]].sort_values("id").itertuples() if len(home) else ():
+        own = np.frombuffer(row.registers, "<u2")
+        equal = (registers == own).sum(1)
+        near = np.flatnonzero((labels != row.label) & (sizes >= similarity * row.n_shingles) & (sizes * similarity <= row.n_shingles)
+                              & (equal >= (similarity - MARGIN) * REGISTERS))
+        joined = set()
+        for i in near[np.argsort(-equal[near], kind="stable")]:
+            if labels[i] not in joined and _similar(row.shingles, full[i], limit):
+                joined.add(labels[i])
+                links.append((min(row.id, ids[i]), max(row.id, ids[i])))
+    return pd.DataFrame(links, columns=["src", "dst"])
+
+
+def _links_between(similarity: float):
+    return lambda rows: _between_components(rows, similarity)
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -188,7 +201,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: flo
     sizes = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     members = tables.write(keys.join(sizes, "bucket"), "buckets")
     walk = Window.partitionBy("bucket", "part").orderBy("turn", "id")
-    steps = (members.withColumn("turn", F.xxhash64("bucket", "id"))
+    steps = (members.withColumn("turn", F.xxhash64("id", F.pmod("bucket", F.lit(WALKS))))
              .withColumn("part", F.pmod("turn", F.ceil(F.col("n") / BUCKET_PART)))
              .withColumn("before", F.lag("id").over(walk)).where(F.col("before").isNotNull()))
     pairs = steps.select(F.least("id", "before").alias("src"), F.greatest("id", "before").alias("dst")).distinct()
@@ -196,19 +209,24 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: flo
     left, right = (known.select(F.col("id").alias(c), F.col("n_shingles").alias(f"{c}_n"), F.col("registers").alias(f"{c}_r")) for c in ("src", "dst"))
     likely = _likely(similarity - MARGIN)
     first = pairs.join(left, "src").join(right, "dst").where(likely("src_r", "dst_r", "src_n", "dst_n")).select("src", "dst")
-    links = _confirm(first, docs, words, similarity, tables, "first")
+    links = _confirm(first, docs, words, similarity, tables)
 
     labels = connected_components(links)
     placed = members.join(labels, "id", "left").withColumn("label", F.coalesce("component", "id")).select("bucket", "n", "id", "label")
-    shares = placed.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("share"))
-    mixed = shares.groupBy("bucket").agg(F.max_by("label", F.struct("share", "label")).alias("main"), F.count(F.lit(1)).alias("kinds"),
-                                         (F.sum("share") - F.max("share")).alias("strays")).where(F.col("kinds") > 1)
-    parts = F.ceil(F.col("n") / BUCKET_PART)
-    spread = (placed.join(mixed, "bucket").withColumn("stray", F.col("label") != F.col("main"))
-              .withColumn("part", F.explode(F.when(F.col("stray"), F.sequence(F.lit(0), parts - 1)).otherwise(
-                  F.array(F.pmod(F.xxhash64("id"), parts))))).join(known, "id"))
-    rest = spread.groupBy("bucket", "part").applyInPandas(_rest(similarity - MARGIN), "src long, dst long").distinct()
-    more = _confirm(rest, docs, words, similarity, tables, "rest")
+    shares = placed.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("share"), F.bit_xor(F.xxhash64("id")).alias("who"))
+    mixed = (shares.groupBy("bucket").agg(F.sum("share").alias("n"), F.bit_xor("who").alias("who"), F.max_by("label", F.struct("share", "label")).alias("main"),
+                                          F.count(F.lit(1)).alias("kinds"), (F.sum("share") - F.max("share")).alias("strays"))
+             .where((F.col("kinds") > 1) & (F.col("n") > 2)))  # the only pair of a bucket of two is settled
+    mixed = mixed.join(mixed.groupBy("n", "who").agg(F.min("bucket").alias("bucket")).select("bucket"), "bucket", "left_semi")
+    rows = tables.write(placed.drop("n").join(mixed, "bucket").withColumn("stray", F.col("label") != F.col("main")), "mixed-buckets")
+    parts, blocks = (F.ceil(F.col(c) / BUCKET_PART) for c in ("n", "strays"))
+    ask = rows.where("stray").select("bucket", "id", "label", F.lit(True).alias("asks"), F.pmod(F.xxhash64("id"), blocks).alias("block"),
+                                     F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
+    home = rows.select("bucket", "id", "label", F.lit(False).alias("asks"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"),
+                       F.pmod(F.xxhash64("id"), parts).alias("part"))
+    full = known.join(tables.write(_full_sets(docs, rows.select("id"), words), "mixed-sets"), "id")
+    more = tables.write(ask.unionByName(home).join(full, "id").groupBy("bucket", "part", "block").applyInPandas(
+        _links_between(similarity), "src long, dst long").distinct(), "late-links")
     final = connected_components(links.union(more)) if more.limit(1).count() else labels
 
     named = classes.join(final, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
@@ -216,10 +234,6 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: flo
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _rest(least: float):
-    return lambda members: _between_components(members, least)
-
-
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """One document of each component, the one with the smallest id; all columns stay."""
     kept = near_duplicates(docs, **settings).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
