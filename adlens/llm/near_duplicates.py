@@ -146,11 +146,8 @@ def _similar(a: bytes, b: bytes, limit: int) -> bool:
     return 10_000 * common >= limit * (len(both) - common)
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame, words: int, similarity: float, tables: RoundTables) -> DataFrame:
+def _confirm(pairs: DataFrame, full: DataFrame, similarity: float, tables: RoundTables) -> DataFrame:
     """The pairs ``src, dst`` whose full sets are similar enough."""
-    pairs = tables.write(pairs, "candidates")
-    ids = pairs.select(F.col("src").alias("id")).union(pairs.select("dst"))
-    full = tables.write(_full_sets(docs, ids, words), "candidate-sets")
     limit = round(similarity * 10_000)
 
     @F.pandas_udf("boolean")
@@ -209,7 +206,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: flo
     left, right = (known.select(F.col("id").alias(c), F.col("n_shingles").alias(f"{c}_n"), F.col("registers").alias(f"{c}_r")) for c in ("src", "dst"))
     likely = _likely(similarity - MARGIN)
     first = pairs.join(left, "src").join(right, "dst").where(likely("src_r", "dst_r", "src_n", "dst_n")).select("src", "dst")
-    links = _confirm(first, docs, words, similarity, tables)
+    full = tables.write(_full_sets(docs, members.select("id"), words), "sets")
+    links = _confirm(first, full, similarity, tables)
 
     labels = connected_components(links)
     placed = members.join(labels, "id", "left").withColumn("label", F.coalesce("component", "id")).select("bucket", "n", "id", "label")
@@ -224,8 +222,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: flo
                                      F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
     home = rows.select("bucket", "id", "label", F.lit(False).alias("asks"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"),
                        F.pmod(F.xxhash64("id"), parts).alias("part"))
-    full = known.join(tables.write(_full_sets(docs, rows.select("id"), words), "mixed-sets"), "id")
-    more = tables.write(ask.unionByName(home).join(full, "id").groupBy("bucket", "part", "block").applyInPandas(
+    more = tables.write(ask.unionByName(home).join(known, "id").join(full, "id").groupBy("bucket", "part", "block").applyInPandas(
         _links_between(similarity), "src long, dst long").distinct(), "late-links")
     final = connected_components(links.union(more)) if more.limit(1).count() else labels
 
