@@ -10,6 +10,16 @@ from adlens.functions.text import control_trim
 DECIMAL_TYPE = "decimal(38,18)"
 
 
+def strict_json(json_text: Column, schema: str) -> Column:
+    """Parse text that is exactly one JSON value; anything else gives NULL.
+
+    A plain parse ignores what follows the first value and accepts single quotes. As the only
+    element of an array, the text has to be well-formed to its end.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, F.element_at(parsed, 1))
+
+
 def clean_decimal_map(json_text: Column) -> Column:
     """JSON object text of decimal strings to ``map<string, decimal(38,18)>``.
 
@@ -17,7 +27,7 @@ def clean_decimal_map(json_text: Column) -> Column:
     are dropped; the rest are trimmed and read as decimals, an unreadable value keeping its key
     with NULL. Keys are kept exactly as written.
     """
-    raw = F.from_json(json_text, "map<string,string>")
+    raw = strict_json(json_text, "map<string,string>")
     kept = F.map_filter(raw, lambda k, v: v.isNotNull() & (v != F.lit("")))
     return F.transform_values(kept, lambda k, v: control_trim(v).try_cast(DECIMAL_TYPE))
 
@@ -29,7 +39,7 @@ def substitute_params(message: Column, params_json: Column) -> Column:
     key is replaced again. NULL or malformed params leave the message unchanged, and a NULL
     value replaces with ``''``.
     """
-    params = F.from_json(params_json, "map<string,string>")
+    params = strict_json(params_json, "map<string,string>")
     keys = F.array_sort(F.map_keys(params))
     filled = F.aggregate(
         keys,

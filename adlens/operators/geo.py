@@ -14,7 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.geohash import geohash
+from adlens.functions.geohash import geohash_of_steps, geohash_steps
+from adlens.functions.maps import strict_json
 from adlens.functions.numbers import parse_decimal_text
 from adlens.functions.text import is_blank
 from adlens.operators.joins import lookup_join
@@ -28,7 +29,7 @@ LAT_MIN, LAT_MAX = 3.0, 54.0
 _WRAPPED = r"(?s)^\s*[A-Za-z_$][\w$.]*(?:\s*&&\s*[A-Za-z_$][\w$.]*)?\s*\((.*)\)\s*;?\s*$"
 
 REPLY_SCHEMA = (
-    "status int, result struct<formatted_address: string, business: string, "
+    "status: int, result: struct<formatted_address: string, business: string, "
     "pois: array<struct<tag: string>>>"
 )
 
@@ -58,8 +59,16 @@ def distinct_points(log: DataFrame) -> DataFrame:
 
 def assign_geohash(points: DataFrame) -> DataFrame:
     """Add the 8-character geohash cell of each text point."""
-    return points.withColumn("geohash", geohash(parse_decimal_text(F.col("long")),
-                                                parse_decimal_text(F.col("lat"))))
+    return with_geohash(points, parse_decimal_text(F.col("long")), parse_decimal_text(F.col("lat")))
+
+
+def with_geohash(rows: DataFrame, lon: Column, lat: Column) -> DataFrame:
+    """Add ``geohash``, its two steps computed once per row in their own projection.
+
+    They stay two columns: the optimizer would merge a struct back into the expression.
+    """
+    x, y = geohash_steps(lon, lat)
+    return rows.withColumns({"__x": x, "__y": y}).withColumn("geohash", geohash_of_steps(F.col("__x"), F.col("__y"))).drop("__x", "__y")
 
 
 def unwrap_reply(body: Column) -> Column:
@@ -69,7 +78,7 @@ def unwrap_reply(body: Column) -> Column:
 
 def reply_ok(http_status: Column, body: Column) -> Column:
     """HTTP 200 and a body that parses as JSON whose ``status`` is 0."""
-    parsed = F.from_json(unwrap_reply(body), REPLY_SCHEMA)
+    parsed = strict_json(unwrap_reply(body), f"struct<{REPLY_SCHEMA}>")
     return F.coalesce((http_status == 200) & (parsed["status"] == 0), F.lit(False))
 
 
@@ -84,7 +93,7 @@ def decode_reply(http_status: Column, body: Column) -> tuple[Column, Column, Col
     the distinct non-empty POI tags in first-seen order, each split on semicolons. Commas in
     the address become semicolons. A reply that is not ok gives no address and no areas.
     """
-    parsed = F.from_json(unwrap_reply(body), REPLY_SCHEMA)
+    parsed = strict_json(unwrap_reply(body), f"struct<{REPLY_SCHEMA}>")
     ok = F.coalesce((http_status == 200) & (parsed["status"] == 0), F.lit(False))
     result = parsed["result"]
     address = F.regexp_replace(result["formatted_address"], ",", ";")
@@ -215,14 +224,14 @@ def merge_area_dictionary(current: DataFrame, new_entries: DataFrame) -> DataFra
     return fresh.unionByName(kept)
 
 
-def row_geohash(log: DataFrame) -> Column:
-    """The cell of a row's coordinates when both are non-blank, numeric and in the box.
+def row_coordinates() -> tuple[Column, Column]:
+    """The numbers of a row's coordinates when both are non-blank, numeric and in the box.
 
     Latitude 54 is inside here, as it is for tagging and enrichment.
     """
     usable = (~is_blank(F.col("long")) & ~is_blank(F.col("lat"))
               & in_service_box(F.col("long"), F.col("lat"), lat_max_inclusive=True))
-    return F.when(usable, geohash(parse_decimal_text(F.col("long")), parse_decimal_text(F.col("lat"))))
+    return F.when(usable, parse_decimal_text(F.col("long"))), F.when(usable, parse_decimal_text(F.col("lat")))
 
 
 def attach_areas(log: DataFrame, areas: DataFrame, name: str = "areas") -> DataFrame:
@@ -231,7 +240,7 @@ def attach_areas(log: DataFrame, areas: DataFrame, name: str = "areas") -> DataF
     ``areas`` is ``geohash, areas``. The lookup is broadcast only when its size is checked
     small; otherwise a salted shuffle join keeps a crowded cell from overloading one task.
     """
-    with_cell = log.withColumn("geohash", row_geohash(log))
+    with_cell = with_geohash(log, *row_coordinates())
     lookup = areas.select("geohash", F.col("areas").alias(name))
     joined = lookup_join(with_cell, lookup, ["geohash"], "left")
     return joined.withColumn(name, F.coalesce(F.col(name), F.array().cast("array<string>")))
