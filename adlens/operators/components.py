@@ -4,8 +4,8 @@ Alternating *large-star* and *small-star* steps (Kiveris et al., "Connected Comp
 MapReduce and Beyond", SoCC 2014) shrink every component to a star whose centre is its
 smallest id, in a number of rounds logarithmic in the graph size rather than linear in its
 diameter. Each step is one aggregate (the minimum neighbour of each id, computed with a
-map-side partial aggregate) and one join; adaptive execution splits the join partitions of
-very high-degree ids. Every round writes its edges as a table in the shared checkpoint folder,
+map-side partial aggregate) and one join on the id. The neighbourhood of one id meets in one
+join task, so an id with very many neighbours makes that task long. Every round writes its edges as a table in the shared checkpoint folder,
 so the plan never grows and a lost executor recomputes at most one round.
 
 Ids are compared as strings in binary (UTF-8 byte) order, so the label of a component is its
