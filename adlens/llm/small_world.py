@@ -27,7 +27,7 @@ BUILD_LIST = 64
 SEARCH_LIST = 192
 BATCH_ROWS = 1_024
 SHARD_ROWS = 8_192
-BLOCK_ROWS = 2_048
+BLOCK_ROWS = 16_384  # large, since every block of queries builds the graph again
 _WIDTH = 4  # candidates that one step opens at once
 
 
