@@ -38,10 +38,6 @@ CARRIER_OTHER = "其他 D00030004"
 # Keywords longer than this many UTF-16 code units are not tags.
 MAX_KEYWORD_UNITS = 10
 
-# A stop list up to this size is inlined into the tag expression as a hash set; a larger
-# one is applied with a join instead.
-MAX_INLINE_STOP_WORDS = 50_000
-
 
 def empty_tags() -> Column:
     """An empty tag list, typed ``array<string>``."""
@@ -122,48 +118,26 @@ def carrier_tagger() -> Tagger:
                   columns=("ispname",))
 
 
-def _keyword_ok(word: Column, stop: list[str] | None) -> Column:
+def _keyword_ok(word: Column, stop: list[str]) -> Column:
     ok = ~is_blank_expr(word) & (utf16_length(word) <= MAX_KEYWORD_UNITS)
     if stop:
         ok = ok & ~word.isin(stop)
     return ok
 
 
-def keyword_tagger(stop_words: DataFrame, max_inline: int = MAX_INLINE_STOP_WORDS) -> Tagger:
+def keyword_tagger(stop_words: DataFrame) -> Tagger:
     """``K word`` for each pipe-separated keyword that is not blank, not a stop word, and short.
 
-    Keywords are neither trimmed nor de-duplicated, and keep their order. A stop list whose
-    size is checked to be at most ``max_inline`` words is inlined as a hash set; a larger one is
-    applied by exploding keywords, anti-joining the list and regrouping each row's keywords in
-    their original order. The size check and the collection are one bounded read.
+    Keywords are neither trimmed nor de-duplicated, and keep their order. The stop list is kept by
+    hand and does not grow with the log, so it becomes part of the expression as a hash set. Each
+    row is thus tagged on its own, in batches and on streams alike.
     """
-    words = stop_words.select("word").distinct()
-    sample = words.limit(max_inline + 1).collect()
-    inline = len(sample) <= max_inline
-    stop = [r["word"] for r in sample] if inline else None
-
-    def split_keywords() -> Column:
-        return F.coalesce(F.split(F.col("keywords"), r"\|", -1), empty_tags())
-
-    if inline:
-        def tags() -> Column:
-            kept = F.filter(split_keywords(), lambda w: _keyword_ok(w, stop))
-            return F.transform(kept, lambda w: F.concat(F.lit("K "), w))
-        return Tagger("keyword", tags, columns=("keywords",))
+    stop = [r["word"] for r in stop_words.select("word").distinct().collect()]
 
-    def prepare(log: DataFrame) -> DataFrame:
-        keyed = log.withColumn("__row", F.monotonically_increasing_id())
-        pieces = keyed.select("__row", F.posexplode(split_keywords()).alias("__pos", "word"))
-        pieces = pieces.where(_keyword_ok(F.col("word"), None)).join(words, "word", "left_anti")
-        regrouped = pieces.groupBy("__row").agg(
-            F.array_sort(F.collect_list(F.struct("__pos", "word"))).alias("__kw"))
-        joined = keyed.join(regrouped, "__row", "left")
-        return joined.withColumn(
-            "__keyword_tags",
-            F.transform(F.coalesce(F.col("__kw"), F.array().cast("array<struct<__pos:int,word:string>>")),
-                        lambda s: F.concat(F.lit("K "), s["word"]))).drop("__row", "__kw")
-
-    return Tagger("keyword", lambda: F.col("__keyword_tags"), prepare, columns=("keywords",))
+    def tags() -> Column:
+        words = F.coalesce(F.split(F.col("keywords"), r"\|", -1), empty_tags())
+        return F.transform(F.filter(words, lambda w: _keyword_ok(w, stop)), lambda w: F.concat(F.lit("K "), w))
+    return Tagger("keyword", tags, columns=("keywords",))
 
 
 def region_tagger() -> Tagger:

@@ -57,9 +57,7 @@ def hourly_funnel_aggregate(log: DataFrame) -> DataFrame:
 def primary_profile_aggregate(log: DataFrame, taggers: list[Tagger]) -> DataFrame:
     """Distinct observations across all batches, weighed per first id and entry text.
 
-    The taggers must be usable on a stream: lookups are stream-to-table joins, and the stop
-    list must be small enough to inline (the regrouping used for very large stop lists joins
-    the stream with itself, which Structured Streaming does not support).
+    Lookups made by the taggers are stream-to-table joins.
     """
     tagged = tag_events(log, taggers, keep=ID_COLUMN_NAMES).select(device_ids().alias("ids"), "tags")
     observations = tagged.where(F.size("ids") > 0).dropDuplicates(["ids", "tags"])

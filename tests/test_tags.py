@@ -55,7 +55,8 @@ def test_hand_worked_tags(spark):
             {"sessionid": "4", "keywords": None}]
     expected = [["K tea", "K tea", "K exactlyten"], [], ["K " + "\U0001F600" * 5, "K The"], []]
     assert _tags(spark, rows, [T.keyword_tagger(words)]) == expected
-    assert _tags(spark, rows, [T.keyword_tagger(words, max_inline=0)]) == expected
+    many = words.union(spark.range(60_000).selectExpr("concat('w', id)"))
+    assert _tags(spark, rows + [{"sessionid": "5", "keywords": "w7|w60000|w59999"}], [T.keyword_tagger(many)]) == expected + [["K w60000"]]
     rows = [{"sessionid": "1", "provincename": "P1", "cityname": "\t"},
             {"sessionid": "2", "provincename": "　", "cityname": "C1 "}]
     assert _tags(spark, rows, [T.region_tagger()]) == [["ZP P1"], ["ZC C1 "]]
