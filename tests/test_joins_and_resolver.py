@@ -23,6 +23,14 @@ def test_salted_lookup_join_matches_broadcast(spark):
     assert "__salt" in plan and "ResolvedHint (strategy=broadcast)" not in salted._jdf.queryExecution().toString()
 
 
+def test_wide_rows_are_not_broadcast(spark):
+    big = spark.createDataFrame([(i, f"k{i % 3}") for i in range(90)], "i int, k string")
+    small = spark.createDataFrame([("k0", "A" * 5000), ("k1", "B" * 5000)], "k string, v string")
+    joined = lookup_join(big, small, ["k"], max_broadcast_bytes=9_000)
+    assert "__salt" in joined._jdf.queryExecution().toString()
+    assert joined.where(F.length("v") == 5000).count() == 60 and joined.count() == 90
+
+
 def test_app_report_through_the_salted_join(spark, sf001, monkeypatch):
     import adlens.operators.enrich as enrich
     original = enrich.lookup_join
