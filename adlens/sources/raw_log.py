@@ -16,6 +16,7 @@ from adlens.functions.numbers import parse_double, parse_int
 from adlens.functions.times import request_time
 from adlens.operators.joins import lookup_join
 from adlens.schema import LOG_FIELDS, LOG_WIDTH, NUMERIC_FIELDS
+from adlens.session import RoundTables
 
 _FIELDS = "__fields"
 _REQUESTDATE_POS = [n for n, _ in LOG_FIELDS].index("requestdate")
@@ -27,13 +28,14 @@ def read_raw_lines(spark, path: str) -> DataFrame:
     bzip2 and gzip are read natively, and bzip2 files split across tasks. ``line_no`` is the
     exact 1-based line number in its file: lines are counted per file split, the counts are
     summed over the earlier splits of the same file (a table with one row per split), and each
-    line adds its position inside its split. The split table is joined back as a lookup.
+    line adds its position inside its split. Files are read and unpacked once, into a table in the
+    shared checkpoint folder: a second scan could split them differently and number other lines.
     """
-    text = spark.read.text(path).select(
+    text = RoundTables(spark, "raw-lines").write(spark.read.text(path).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__row"),
-        F.col("value").alias("line"))
+        F.col("value").alias("line")), "lines")
     splits = text.groupBy("source_file", "__block").agg(
         F.count(F.lit(1)).alias("__n"), F.min("__row").alias("__first"))
     earlier = Window.partitionBy("source_file").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)

@@ -21,10 +21,11 @@ class KeyedResultTable:
     ``keep_versions`` bounds the versions kept from this object's own writes: after each
     merge, older versions written by this object in this run are removed, always keeping at
     least the newest two so a replayed batch still finds its predecessor. Versions written
-    by earlier runs are never touched. ``None`` keeps everything.
+    by earlier runs are never touched. ``None``, the default, keeps everything, so no reader
+    loses the version it is reading.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], keep_versions: int | None = 3):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], keep_versions: int | None = None):
         if keep_versions is not None and keep_versions < 2:
             raise ValueError("keep_versions must be at least 2")
         self.spark = spark
@@ -98,7 +99,7 @@ class KeyedChangeLog:
     ``batch_id=<n>``; a batch that Spark replays overwrites exactly that partition, so nothing
     is counted twice. Reading takes, per key, the row of the latest batch (keys compare as
     groups, so a NULL key is a key like any other). Writes cost the size of the change, not of
-    the table; ``compact`` folds the log into one base partition when reads grow slow.
+    the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str]):
@@ -122,12 +123,3 @@ class KeyedChangeLog:
         values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
         latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("__v"))
         return latest.select(*self.keys, *[F.col("__v")[c].alias(c) for c in values])
-
-    def compact(self, batch_id: int) -> None:
-        """Write the current view as partition ``batch_id`` (a batch id not used by any batch).
-
-        Older partitions can then be removed by their owner; reads stay correct either way.
-        """
-        current = self.read()
-        if current is not None:
-            current.write.mode("overwrite").parquet(self._partition(batch_id))

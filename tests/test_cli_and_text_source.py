@@ -50,7 +50,8 @@ def test_line_numbers_across_splits(spark, scratch):
     try:
         lines = RL.read_raw_lines(spark, os.path.join(scratch, "*.txt"))
         assert lines.rdd.getNumPartitions() > 4
-        got = lines.collect()
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")  # later reads may split files differently
+        got = lines.select("*").collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert len(got) == 4200

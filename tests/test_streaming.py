@@ -74,8 +74,7 @@ def test_change_log_replay_and_null_keys(spark, scratch):
     table.merge(spark.createDataFrame([(None, 9)], "k string, n long"), 2)
     expected = sorted([("a", 5), ("b", 1), (None, 9)], key=str)
     assert sorted((tuple(r) for r in table.read().collect()), key=str) == expected
-    table.compact(3)
-    table.merge(spark.createDataFrame([("b", 7)], "k string, n long"), 4)
+    table.merge(spark.createDataFrame([("b", 7)], "k string, n long"), 3)
     assert sorted((tuple(r) for r in table.read().collect()), key=str) == sorted([("a", 5), ("b", 7), (None, 9)], key=str)
 
 
