@@ -24,10 +24,10 @@ EARLIER_RUN_CUTOFF = "2026-11-07 00:00:00"
 DEFAULT_RUN_TS = "2026-11-08 00:00:00"
 
 
-def tagged_ids(spark: SparkSession, base_dir: str, log: DataFrame | None = None) -> DataFrame:
+def tagged_ids(spark: SparkSession, base_dir: str, log: DataFrame | None = None, app_lines: DataFrame | None = None) -> DataFrame:
     """``sessionid, ids, tags`` for every log row."""
     log = read_log(spark, base_dir) if log is None else log
-    tagged = _tag_events(log, default_taggers(spark, base_dir), keep=("sessionid", *I.ID_COLUMN_NAMES))
+    tagged = _tag_events(log, default_taggers(spark, base_dir, app_lines), keep=("sessionid", *I.ID_COLUMN_NAMES))
     return tagged.select("sessionid", I.device_ids().alias("ids"), "tags")
 
 
@@ -103,7 +103,7 @@ def unified_profiles_without_hubs(spark: SparkSession, base_dir: str, excluded:
     """
     log = read_log(spark, base_dir)
     if excluded is None:
-        excluded = I.hub_ids(log, HUB_THRESHOLD).select("id")
+        excluded = RoundTables(spark, "hub-ids").write(I.hub_ids(log, HUB_THRESHOLD).select("id"), "ids")
     mapping = RoundTables(spark, "hub-free-id-lists").write(
         I.reduced_id_lists(log.select(I.device_ids().alias("ids")), excluded), "lists")
     comps = C.connected_components(I.edges_from_ids(mapping.select(F.col("reduced").alias("ids"))))
@@ -130,17 +130,20 @@ def profile_run_compare(spark: SparkSession, base_dir: str, cutoff: str = EARLIE
     """Profiles that appeared, vanished or changed between an earlier and a later run.
 
     The earlier run packs only rows requested before ``cutoff``; the later run packs all rows.
-    The log is tagged once and both runs read the same tagged rows.
+    The log is tagged once: its distinct observations are written with a mark for those that the
+    earlier run saw, and both runs read that table.
     """
     log = read_log(spark, base_dir)
     tagged = _tag_events(log, default_taggers(spark, base_dir), keep=("requestdate", *I.ID_COLUMN_NAMES)).select(
         "requestdate", I.device_ids().alias("ids"), "tags")
-    earlier = tagged.where(request_time(F.col("requestdate")) < F.lit(cutoff).cast("timestamp_ntz"))
+    before = F.coalesce(request_time(F.col("requestdate")) < F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
+    observed = RoundTables(spark, "compared-observations").write(
+        tagged.where(F.size("ids") > 0).groupBy("ids", "tags").agg(F.max(before).alias("earlier")), "observations")
 
     def packed(rows: DataFrame) -> DataFrame:
         return Pr.pack_profiles(Pr.primary_id_profiles(Pr.distinct_observations(rows)))
 
-    return Pr.compare_runs(packed(earlier), packed(tagged))
+    return Pr.compare_runs(packed(observed.where("earlier")), packed(observed))
 
 
 def profile_snapshot(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:

@@ -29,6 +29,7 @@ REPORT_SINKS = [
     ("os_report", "os", "append", "append"),
     ("app_report_exclusive", "media", "overwrite", "append"),
     ("region_report", "location", "append", "append"),
+    ("app_report", "media_by_dictionary", "overwrite", "append"),
 ]
 
 
@@ -38,6 +39,7 @@ class NightlyOutputs:
     quarantine: str
     app_lookup: str
     reports: dict[str, str] = field(default_factory=dict)
+    region_text: str = ""
     profiles: str = ""
     unified_profiles: str = ""
 
@@ -48,10 +50,11 @@ def run_nightly(spark: SparkSession, raw_lines: DataFrame, app_lines: DataFrame,
 
     ``raw_lines`` has ``source_file, line_no, line``; ``side_dir`` holds ``stop_words`` and
     ``area_cache``. Reports go to JSON lines under ``out_root/reports`` and, when ``jdbc_url``
-    is given, to relational tables.
+    is given, to relational tables; the exclusive region report is written as plain text.
     """
     out = NightlyOutputs(log=os.path.join(out_root, "log"), quarantine=os.path.join(out_root, "quarantine"),
-                         app_lookup=os.path.join(out_root, "app_lookup"), profiles=os.path.join(out_root, "profiles"),
+                         app_lookup=os.path.join(out_root, "app_lookup"),
+                         region_text=os.path.join(out_root, "reports", "location_text"), profiles=os.path.join(out_root, "profiles"),
                          unified_profiles=os.path.join(out_root, "unified_profiles"))
     K.write_log(RL.parse_log(raw_lines), out.log, mode="overwrite")
     K.write_quarantine(RL.quarantine(raw_lines), out.quarantine, mode="append")
@@ -66,6 +69,7 @@ def run_nightly(spark: SparkSession, raw_lines: DataFrame, app_lines: DataFrame,
         "os_report": lambda: R.os_report(log),
         "app_report_exclusive": lambda: R.app_report_exclusive(log, apps),
         "region_report": lambda: R.region_report(log),
+        "app_report": lambda: R.app_report(log, apps),
     }
     for name, table, json_mode, jdbc_mode in REPORT_SINKS:
         report = builders[name]().persist()
@@ -75,8 +79,9 @@ def run_nightly(spark: SparkSession, raw_lines: DataFrame, app_lines: DataFrame,
             K.write_report_jdbc(report, jdbc_url, table, jdbc_mode, jdbc_properties)
         report.unpersist()
         out.reports[name] = path
+    K.write_report_text(R.region_report_exclusive(log), out.region_text)
 
-    observations = Pr.distinct_observations(tagged_ids(spark, side_dir, log)).persist()
+    observations = Pr.distinct_observations(tagged_ids(spark, side_dir, log, app_lines)).persist()
     K.write_profile_snapshot(Pr.pack_profiles(Pr.primary_id_profiles(observations)), out.profiles, run_ts)
     components = C.connected_components(I.identity_edges(log))
     K.write_run_partition(Pr.unified_profiles(observations, components), out.unified_profiles, run_ts)

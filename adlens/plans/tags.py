@@ -13,16 +13,19 @@ from adlens.sources.dictionaries import app_dictionary_conflicts as _conflicts
 from adlens.sources.tables import read_log, read_table
 
 
-def side_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The untrimmed app dictionary, the stop list and the current area dictionary."""
-    apps = app_dictionary(read_table(spark, base_dir, "app_lines"), trim=False)
+def side_inputs(spark: SparkSession, base_dir: str, app_lines: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The untrimmed app dictionary, the stop list and the current area dictionary.
+
+    ``app_lines`` replaces the dictionary lines of ``base_dir``.
+    """
+    apps = app_dictionary(read_table(spark, base_dir, "app_lines") if app_lines is None else app_lines, trim=False)
     words = stop_words(read_table(spark, base_dir, "stop_words"))
     areas = current_areas(read_table(spark, base_dir, "area_cache"))
     return apps, words, areas
 
 
-def default_taggers(spark: SparkSession, base_dir: str) -> list[T.Tagger]:
-    return T.default_taggers(*side_inputs(spark, base_dir))
+def default_taggers(spark: SparkSession, base_dir: str, app_lines: DataFrame | None = None) -> list[T.Tagger]:
+    return T.default_taggers(*side_inputs(spark, base_dir, app_lines))
 
 
 def _count(spark: SparkSession, base_dir: str, tagger: T.Tagger) -> DataFrame:

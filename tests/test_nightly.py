@@ -49,8 +49,9 @@ def test_area_dictionary_refresh_keeps_versions(spark, sf001, scratch):
 def test_nightly_run_from_delivered_files(spark, data_root, scratch):
     import bz2
 
+    from adlens.operators.reports import app_report, region_report_exclusive
     from adlens.plans.nightly import run_nightly
-    from adlens.sources.dictionaries import read_text_lines
+    from adlens.sources.dictionaries import app_dictionary, read_text_lines
     base = os.path.join(data_root, "sf0.001")
     raw = read_table(spark, base, "raw_log").orderBy("source_file", "line_no").collect()
     landing = os.path.join(scratch, "landing")
@@ -67,7 +68,17 @@ def test_nightly_run_from_delivered_files(spark, data_root, scratch):
     with open(dictionary, "w", encoding="utf-8", newline="\n") as f:
         f.write("\n".join(r.line for r in apps) + "\n")
     lines = RL.read_raw_lines(spark, os.path.join(landing, "adlog", "dt=*", "hour=*", "*.bz2"))
-    out = run_nightly(spark, lines, read_text_lines(spark, dictionary), base, os.path.join(scratch, "out"),
+    side = os.path.join(scratch, "side")  # holds no app dictionary: the delivered one is used throughout
+    for name in ("stop_words", "area_cache"):
+        read_table(spark, base, name).write.parquet(os.path.join(side, f"{name}.parquet"))
+    out = run_nightly(spark, lines, read_text_lines(spark, dictionary), side, os.path.join(scratch, "out"),
                       "2026-11-08 00:00:00")
-    assert spark.read.parquet(out.log).count() == RL.parse_log(read_table(spark, base, "raw_log")).count()
-    assert spark.read.parquet(out.quarantine).count() == RL.quarantine(read_table(spark, base, "raw_log")).count()
+    log = RL.parse_log(read_table(spark, base, "raw_log"))
+
+    def without_money(report):  # sums of fractions depend on the order of the rows
+        return sorted(r.start for r in report.selectExpr("slice(split(value, ','), 1, 7) AS start").collect())
+
+    assert without_money(spark.read.text(out.region_text)) == without_money(K.text_report_lines(region_report_exclusive(log)))
+    names = app_dictionary(read_table(spark, base, "app_lines"), trim=True)
+    written = {r.asDict().get("appname"): r.raw_requests for r in spark.read.json(out.reports["app_report"]).collect()}
+    assert written == {r.appname: r.raw_requests for r in app_report(log, names).collect()}
