@@ -225,6 +225,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: flo
     more = tables.write(ask.unionByName(home).join(known, "id").join(full, "id").groupBy("bucket", "part", "block").applyInPandas(
         _links_between(similarity), "src long, dst long").distinct(), "late-links")
     final = connected_components(links.union(more)) if more.limit(1).count() else labels
+    tables.remove_all_except("sketches", "classes")
 
     named = classes.join(final, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     return sketches.select("doc_id", *same).join(named, same, "left").select(
