@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm import ball_tree, mixing, near_duplicates, packing, repeated_bytes, repeated_passages, secret_scan, small_world, toxicity, url_filter
-from adlens.llm.vector_shards import QUERY_EVERY
+from adlens.llm.vector_shards import QUERY_EVERY, usable
 
 # Rules for crawled pages: the longest fitting one decides.
 URL_RULES = (
@@ -65,9 +65,11 @@ def _queries_of(vectors: DataFrame) -> DataFrame:
 
 def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 highest inner products of each query vector, over components in 64ths."""
+    # Rounding down gives whole numbers even for NaN and infinity, so such vectors are left out before.
+    finite = _table(spark, data_dir, "embeddings").where(usable(F.col("embedding")))
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double"))
-    finite = _table(spark, data_dir, "embeddings").select("vec_id", steps.alias("embedding"))
-    return ball_tree.exact_top_k(finite, _queries_of(finite))
+    whole = finite.select("vec_id", steps.alias("embedding"))
+    return ball_tree.exact_top_k(whole, _queries_of(whole))
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from adlens.llm import ball_tree, small_world
+from adlens.llm import ball_tree, jobs, small_world
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +38,16 @@ def test_ball_trees_find_exactly_the_best(vectors, monkeypatch):
     assert found(ball_tree.exact_top_k(vectors, queries)) == expected
 
 
+def test_exact_neighbours_leave_out_vectors_that_are_not_finite(spark, tmp_path):
+    draws = np.random.default_rng(8).normal(size=(200, 4))
+    draws[[20, 31], 1], draws[[40, 53], 2], draws[[60, 77], 3] = np.inf, -np.inf, np.nan  # made up for the test
+    rows = [(i, v.tolist()) for i, v in enumerate(draws)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(str(tmp_path / "embeddings.parquet"))
+    steps = [(i, np.floor(v.astype(np.float32).astype(float) * 64).tolist()) for i, v in enumerate(draws)]
+    expected = brute_force(spark.createDataFrame(steps, "vec_id long, embedding array<double>"), range(0, 200, 20), 20, True)
+    assert found(jobs.exact_neighbours(spark, str(tmp_path))) == expected
+
+
 def test_small_worlds_reach_the_neighbours(vectors, monkeypatch):
     monkeypatch.setattr(small_world, "SHARD_ROWS", 400)
     queries = vectors.where("vec_id % 20 = 0 or vec_id > 1000")
