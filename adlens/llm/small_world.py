@@ -9,6 +9,10 @@ the work is array operations.
 Inner products are no distance. One more component gives all vectors of a shard the same length,
 which makes the nearest neighbour the one with the largest inner product.
 
+A graph holds each distinct vector once. Many copies of one vector would link only to each other,
+and a search that ends among them would see nothing else. What a search finds stands for all its
+copies.
+
 Defined cases: vectors that are NULL, empty, zero or hold NULL, NaN or infinity take no part.
 Equal scores rank by the smaller ``vec_id``; with fewer than k candidates all are returned.
 """
@@ -142,6 +146,25 @@ class SmallWorld:
         return near, scores
 
 
+class Copies:
+    """The distinct rows of ``points`` in order of appearance, each with the rows equal to it."""
+
+    def __init__(self, points: np.ndarray):
+        rows = np.ascontiguousarray(points + 0.0)  # makes -0.0 the same bytes as 0.0
+        _, first, which = np.unique(rows.view(f"V{rows.itemsize * rows.shape[1]}").ravel(), return_index=True, return_inverse=True)
+        self.first = np.sort(first)
+        self.members = np.argsort(first[which], kind="stable")
+        self.counts = np.bincount(np.searchsorted(self.first, first[which]))
+        self.starts = np.cumsum(self.counts) - self.counts
+
+    def expand(self, distinct: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """Positions in ``distinct`` and, for each, up to ``most`` of the first rows equal to it."""
+        counts = np.minimum(self.counts[distinct], most)
+        at = np.repeat(np.arange(len(distinct)), counts)
+        place = np.arange(len(at)) - np.repeat(np.cumsum(counts) - counts, counts)
+        return at, self.members[self.starts[distinct[at]] + place]
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, search_list: int = SEARCH_LIST) -> DataFrame:
     """Each query's ``k`` nearest found: ``query_id, rank, vec_id, score``.
 
@@ -153,19 +176,23 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, sear
     def search(shard: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         points, asked = matrix(shard["embedding"]), matrix(block["embedding"])
         ids, asked_ids = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy()
-        graph = SmallWorld(points)
+        copies = Copies(points)
+        distinct, first_ids = points[copies.first], ids[copies.first]
+        graph = SmallWorld(distinct)
         unit = np.hstack([asked / np.sqrt((asked ** 2).sum(1))[:, None], np.zeros((len(asked), 1))]).astype(np.float32)
-        rows, near = [], []
+        parts = []
         for at in range(0, len(asked), BATCH_ROWS):
-            found = graph.search(unit[at:at + BATCH_ROWS], min(max(search_list, k + 1), len(points)))[0]
-            r, c = np.nonzero(found >= 0)
-            rows.append(r + at)
-            near.append(found[r, c])
-        row, col = np.concatenate(rows), np.concatenate(near)
-        other = asked_ids[row] != ids[col]
-        row, col = row[other], col[other]
-        scores = np.einsum("nd,nd->n", asked[row], points[col])
-        best = best_rows(row, ids[col], scores, k)
-        return pd.DataFrame({"query_id": asked_ids[row[best]], "vec_id": ids[col[best]], "score": scores[best]})
+            near = graph.search(unit[at:at + BATCH_ROWS], min(max(search_list, k + 1), len(distinct)))[0]
+            r, c = np.nonzero(near >= 0)
+            row, col = r + at, near[r, c]
+            scores = np.einsum("nd,nd->n", asked[row], distinct[col])
+            best = best_rows(row, first_ids[col], scores, k + 1)  # one more, as the query's own row may be among them
+            found, member = copies.expand(col[best], k + 1)
+            row, near_ids, scores = row[best][found], ids[member], scores[best][found]
+            other = asked_ids[row] != near_ids
+            row, near_ids, scores = row[other], near_ids[other], scores[other]
+            best = best_rows(row, near_ids, scores, k)
+            parts.append(pd.DataFrame({"query_id": asked_ids[row[best]], "vec_id": near_ids[best], "score": scores[best]}))
+        return pd.concat(parts, ignore_index=True)
 
     return search_shards(vectors, queries, k, SHARD_ROWS, BLOCK_ROWS, search, "double")

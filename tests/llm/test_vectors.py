@@ -59,6 +59,17 @@ def test_small_worlds_reach_the_neighbours(vectors, monkeypatch):
     assert reached >= 0.9 * sum(map(len, expected.values()))
 
 
+def test_small_worlds_reach_past_many_identical_vectors(spark):
+    rng = np.random.default_rng(1)
+    draws = rng.normal(size=(2_000, 16))
+    draws[rng.random(len(draws)) < 1 / 3] = draws[1]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(draws)], "vec_id long, embedding array<double>")
+    got = found(small_world.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0")))
+    expected = brute_force(vectors, range(0, 2_000, 20), 20, False)
+    reached = [len({i for _, i in got[q]} & {i for _, i in expected[q]}) for q in expected]
+    assert min(reached) >= 15 and sum(reached) >= 0.99 * 20 * len(expected)
+
+
 def test_searches_of_empty_tables(vectors):
     none = vectors.limit(0)
     assert ball_tree.exact_top_k(none, none).count() == 0
