@@ -10,10 +10,13 @@ anchor at the same place, so no repeat is missed.
 2. The suffixes at all other anchors, one per distinct surroundings, are range-partitioned by
    their leading bytes with sampled splitters and sorted in every bucket by multikey quicksort.
    Equal leading grams never fall into two buckets, and neighbours in the sorted order with a
-   common gram form a group. Within a group the windows are compared by offset.
+   common gram form a group. Moving the starts back byte by byte keeps each group sorted, and
+   neighbours with a common prefix of ``length`` bytes are repeats.
 3. A gram with more distinct surroundings than one task should hold has its windows counted by a
    distributed aggregate instead.
 
+Steps 1 and 3 take stretches with equal 64-bit hashes as equal; step 2 compares the bytes.
+
 All windows through an anchor overlap, so what they cover is one interval. The union of these
 intervals is removed from each text.
 
@@ -107,6 +110,41 @@ def _surroundings(rows: pd.DataFrame, length: int, side: int) -> np.ndarray:
     return np.frombuffer(b"".join(padded), np.uint8).reshape(len(rows), side + length)
 
 
+def repeats_of_sorted(texts: np.ndarray, before: np.ndarray, after: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """Most and fewest bytes before the anchor in each row's repeated windows; -1 and more than fit if none repeats.
+
+    Rows are sorted from the anchor on. Suffixes that start one byte earlier are sorted by that byte
+    and then as before, and two of them share one byte more than the least that lay between them.
+    """
+    n, side = len(texts), texts.shape[1] - length
+    most, least = np.full(n, -1), np.full(n, side + 1)
+    common = np.zeros(n + 1, np.int64)  # bytes shared with the row before
+    for at in range(1, n, _BLOCK):
+        differs = texts[at:at + _BLOCK, side:] != texts[at - 1:min(at + _BLOCK, n) - 1, side:]
+        common[at:at + len(differs)] = np.where(differs.any(1), differs.argmax(1), length)
+    common[common < gram] = 0
+    group = np.cumsum(common[:n] == 0) * 256
+    heads = np.ascontiguousarray(texts[:, :side].T)
+    rows = np.arange(n)
+    for back in range(side + 1):
+        if back:
+            keys = group + heads[side - back][rows]
+            order = np.argsort(keys, kind="stable")
+            same = np.flatnonzero(keys[order[1:]] == keys[order[:-1]]) + 1
+            between = np.stack([order[same - 1] + 1, order[same] + 1], 1).ravel()
+            shared = np.minimum.reduceat(common, between)[::2] if len(same) else common[:0]
+            common = np.zeros(n + 1, np.int64)
+            common[same] = np.minimum(shared + 1, length)
+            rows = rows[order]
+        if (common >= length).any():
+            run = np.cumsum(common[:n] < length)
+            real = (before[rows] >= back) & (after[rows] >= length - back)  # others reach into the padding
+            again = rows[real & (np.bincount(run[real], minlength=run[-1] + 1)[run] > 1)]
+            most[again] = back
+            least[again] = np.minimum(least[again], back)
+    return most, least
+
+
 def _compare_bucket(length: int, gram: int) -> Callable:
     side = length - gram
 
@@ -119,24 +157,7 @@ def _compare_bucket(length: int, gram: int) -> Callable:
         order = multikey_order(texts[:, side:])
         rows, texts = rows.iloc[order].reset_index(drop=True), texts[order]
         before, after = rows["before"].to_numpy(), rows["after"].to_numpy()
-        group = np.concatenate([[0], np.cumsum((texts[1:, side:side + gram] != texts[:-1, side:side + gram]).any(1))])
-        most, least = np.full(len(rows), -1), np.full(len(rows), side + 1)
-        cuts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]]))
-        at = 0
-        while at < len(cuts) - 1:
-            to = max(at + 1, int(np.searchsorted(cuts, cuts[at] + _BLOCK, side="right")) - 1)
-            low, high = int(cuts[at]), int(cuts[to])
-            found = [_windows(texts[i:i + _BLOCK], before[i:min(i + _BLOCK, high)], after[i:min(i + _BLOCK, high)], length, side)
-                     if i + _BLOCK <= high else _windows(texts[i:high], before[i:high], after[i:high], length, side)
-                     for i in range(low, high, _BLOCK)]
-            row = np.concatenate([f[0] + low + i * _BLOCK for i, f in enumerate(found)])
-            back, hashes = np.concatenate([f[1] for f in found]), np.concatenate([f[2] for f in found])
-            sort = np.argsort(hashes)
-            same = hashes[sort[1:]] == hashes[sort[:-1]]
-            again = sort[np.concatenate([[False], same]) | np.concatenate([same, [False]])]
-            np.maximum.at(most, row[again], back[again])
-            np.minimum.at(least, row[again], back[again])
-            at = to
+        most, least = repeats_of_sorted(texts, before, after, length, gram)
         hit = np.flatnonzero(most >= 0)
         start = rows["at"].to_numpy()[hit]
         yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[hit], "start": start - most[hit], "end": start - least[hit] + length})

@@ -3,10 +3,12 @@
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from adlens.llm import near_duplicates, repeated_bytes, repeated_passages
 from adlens.llm.fm_index import FMIndex
+from adlens.llm.text_hashes import Hashed
 
 
 def texts_of(docs):
@@ -30,6 +32,25 @@ def test_repeated_bytes_match_a_count_of_all_windows(odd_docs, group_rows):
         assert sum(s["end"] - s["start"] for s in row["removed"]) == gone.sum()
 
 
+def test_sorted_suffixes_tell_texts_of_equal_hash_apart():
+    # Made up for the test: the hash is a polynomial modulo 2**64, and this difference is a root of it.
+    difference = np.ones(1, np.int64)
+    for step in (2, 4, 8, 8, 8, 16, 16, 32, 32, 64, 64):
+        difference = np.convolve(difference, np.concatenate([[-1], np.zeros(step - 1, np.int64), [1]]))
+    difference = np.pad(difference, (0, 272 - len(difference)))
+    gram = np.random.default_rng(2).integers(97, 123, 128)
+    one, other = (np.concatenate([33 + np.maximum(d, 0), gram]).astype(np.uint8) for d in (difference, -difference))
+    hashes = [Hashed(t).of(np.array([0]), np.array([400]))[0] for t in (one, other)]
+    assert one.max() < 127 and other.max() < 127 and hashes[0] == hashes[1]
+
+    def repeats(*texts):
+        rows = pd.DataFrame({"doc_id": range(len(texts)), "at": 272, "before": 272, "after": 128, "around_text": [t.tobytes() for t in texts]})
+        return sorted(i for part in repeated_bytes._compare_bucket(400, 128)(iter([rows])) for i in part["doc_id"])
+
+    assert repeats(one, other) == []
+    assert repeats(one, other, one) == [0, 2]
+
+
 @pytest.mark.parametrize("group_rows", [50_000, 1])
 def test_only_later_passages_go(odd_docs, group_rows):
     n, seen = 20, set()
