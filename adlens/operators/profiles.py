@@ -105,3 +105,31 @@ def compare_runs(earlier: DataFrame, later: DataFrame) -> DataFrame:
     status = (F.when(F.col("in_a").isNull(), "new").when(F.col("in_b").isNull(), "gone")
               .when(~F.col("a").eqNullSafe(F.col("b")), "changed").otherwise("same"))
     return j.select("profile_id", status.alias("status"))
+
+
+def profile_history(stored: DataFrame) -> DataFrame:
+    """``profile_id, run_ts, status, previous_text, text``: a profile's changes over stored runs.
+
+    ``stored`` has ``run_ts, profile_id, text``; rows equal in the first two are copies. A profile is
+    new, changed or gone against the run before. Its rows, applied in run order, give back its text
+    in every run. Each stored text is compared only with its profile's texts next to it, so the work
+    is one sort within profiles however many runs there are.
+    """
+    by_run = Window.orderBy("run_ts")  # over the few run times only
+    runs = stored.where(F.col("run_ts").isNotNull()).select("run_ts").distinct().select(
+        "run_ts", F.lag("run_ts").over(by_run).alias("run_before"), F.lead("run_ts").over(by_run).alias("run_after"))
+    texts = stored.groupBy("run_ts", "profile_id").agg(F.max("text").alias("text")).where(F.col("text").isNotNull())
+    own = Window.partitionBy("profile_id").orderBy("run_ts")
+    near = texts.join(F.broadcast(runs), "run_ts").select(
+        "*", F.lag(F.struct("run_ts", "text")).over(own).alias("last"), F.lead("run_ts").over(own).alias("next_ts"))
+    follows = F.coalesce(F.col("last.run_ts") == F.col("run_before"), F.lit(False))
+    none = F.lit(None).cast("string")
+
+    def change(run_ts: Column, status: Column, previous_text: Column, text: Column) -> Column:
+        return F.struct(run_ts.alias("run_ts"), status.alias("status"), previous_text.alias("previous_text"), text.alias("text"))
+
+    here = F.when(~follows | (F.col("last.text") != F.col("text")), change(
+        F.col("run_ts"), F.when(follows, "changed").otherwise("new"), F.when(follows, F.col("last.text")), F.col("text")))
+    after = F.when(F.col("run_after").isNotNull() & ~F.col("next_ts").eqNullSafe(F.col("run_after")), change(
+        F.col("run_after"), F.lit("gone"), F.col("text"), none))
+    return near.select("profile_id", F.inline(F.array_compact(F.array(here, after))))

@@ -12,7 +12,7 @@ from adlens.operators import profiles as Pr
 from adlens.operators.tags import tag_events as _tag_events
 from adlens.plans.tags import default_taggers
 from adlens.session import RoundTables
-from adlens.sources.tables import read_log
+from adlens.sources.tables import read_log, read_table
 
 HUB_THRESHOLD = 100
 
@@ -149,3 +149,8 @@ def profile_run_compare(spark: SparkSession, base_dir: str, cutoff: str = EARLIE
 def profile_snapshot(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Packed primary-id profiles stamped with the run time they are stored under."""
     return pack_profiles(spark, base_dir).select(F.lit(run_ts).alias("run_ts"), "profile_id", "text")
+
+
+def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each primary-id profile's packed text changed across the stored runs."""
+    return Pr.profile_history(read_table(spark, base_dir, "profile_runs"))

@@ -16,7 +16,7 @@ JOBS = [
     "device_ids", "filter_identified", "preferred_id", "identity_edges", "key_by_primary_id",
     "distinct_observations", "primary_id_profiles", "pack_profiles", "connected_components",
     "component_sizes", "hub_ids", "unified_profiles", "unified_profiles_without_hubs",
-    "top_tags_per_profile", "audience_by_tag", "profile_run_compare",
+    "top_tags_per_profile", "audience_by_tag", "profile_run_compare", "profile_history",
 ]
 
 
@@ -163,3 +163,12 @@ def test_empty_log_gives_empty_profiles(spark):
     assert Pr.primary_id_profiles(obs).count() == 0
     assert Pr.pack_profiles(Pr.primary_id_profiles(obs)).count() == 0
     assert Pr.unified_profiles(obs, C.connected_components(I.edges_from_ids(tagged))).count() == 0
+
+
+def test_profile_history_by_hand(spark):
+    rows = [("1", "a", "x"), ("1", "a", "x"), ("2", "a", "x"), ("3", "a", "X"), ("1", "b", "y"), ("3", "b", "y"), ("2", "c", "z"), ("3", "c", None)]
+    got = Pr.profile_history(spark.createDataFrame(rows, "run_ts string, profile_id string, text string"))
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[:2]) == [
+        ("a", "1", "new", None, "x"), ("a", "3", "changed", "x", "X"),
+        ("b", "1", "new", None, "y"), ("b", "2", "gone", "y", None), ("b", "3", "new", None, "y"),
+        ("c", "2", "new", None, "z"), ("c", "3", "gone", "z", None)]
