@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import ball_tree, mixing, near_duplicates, packing, repeated_bytes, repeated_passages, secret_scan, small_world, toxicity, url_filter
+from adlens.llm import (
+    ball_tree, fill_in_middle, filter_audit, mixing, near_duplicates, packing, quality_rules, repeated_bytes, repeated_passages,
+    secret_scan, small_world, toxicity, url_filter,
+)
 from adlens.llm.vector_shards import QUERY_EVERY, usable
 
 # Rules for crawled pages: the longest fitting one decides.
@@ -103,3 +106,24 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     model = toxicity.fit_toxicity(docs, _table(spark, data_dir, "labels"))
     return toxicity.grade_documents(docs.select("doc_id", "text"), model).drop("text")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes per source, in every order in which they could run."""
+    return filter_audit.audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measures of each document's text, and whether the quality rules keep it."""
+    judged = quality_rules.judge_texts(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    base = F.array(*[F.lit(t.rule) for t in quality_rules.BASE_RULES])
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         F.arrays_overlap("failed", base).alias("base_failed"), (F.size("failed") == 0).alias("kept"), "failed")
+
+
+def middles_to_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged to fill in its middle, with digests of the result and of the restored text."""
+    docs = fill_in_middle.fill_in_middle(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    restored = fill_in_middle.restored_text(F.col("rearranged"), F.col("form"))
+    return docs.select("doc_id", F.col("n_tokens").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("rearranged", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
