@@ -20,8 +20,10 @@ from __future__ import annotations
 
 import bisect
 import os
+from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -32,7 +34,8 @@ from adlens.session import RoundTables
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 0
 RANK_GROUP_ROWS = 50_000
-_CACHED_WORDS = 400_000
+CACHE_BYTES = 90_000_000  # of encoded words, in each worker
+_ENTRY_BYTES = 180  # what a word and its ids take beside the word's own bytes
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -44,26 +47,43 @@ def default_tokenizer() -> str:
 class WordEncoder:
     """Token ids of texts, as little-endian unsigned 32-bit bytes.
 
-    For a tokenizer that never joins across white space, so each word is encoded once and kept.
+    For a tokenizer that ignores case and never joins across white space, so each word is encoded once
+    and kept. Once the kept words take half of ``most`` bytes they step back; those that occur again
+    are taken over, the rest go when the next half is full.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most: int = CACHE_BYTES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
+        self.most, self.held = most, 0
 
     def encode(self, text: str) -> bytes:
-        words = text.encode("utf-8", "replace").split()
-        new = [w for w in set(words) if w not in self.known]
+        words = text.encode("utf-8", "replace").lower().split()
+        if self.held > self.most // 2:
+            self.earlier, self.known, self.held = self.known, {}, 0
+        new = set(words).difference(self.known)
+        again = set(filter(self.earlier.__contains__, new))
+        self._keep(again, map(self.earlier.__getitem__, again))
+        new -= again
         if new:
-            if len(self.known) + len(new) > _CACHED_WORDS:
-                self.known, new = {}, list(set(words))
-            found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, b"".join(i.to_bytes(4, "little") for i in e.ids)) for w, e in zip(new, found))
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+            self._keep(new, (array("I", e.ids).tobytes() for e in found))
         return b"".join(map(self.known.__getitem__, words))
 
+    def _keep(self, words: set[bytes], ids: Iterable[bytes]) -> None:
+        self.known.update(zip(words, ids))
+        self.held += sum(map(len, words)) + _ENTRY_BYTES * len(words)
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder that a worker keeps for all its tasks."""
+    return WordEncoder(path)
+
 
 def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """``doc_id, piece, start, length, ids``: each document's tokens and the end token, cut to fit.
@@ -74,7 +94,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
     end = END_TOKEN.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(path)
+        encoder = word_encoder(path)
         names = ["doc_id", "piece", "start", "length", "ids"]
         types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
         for batch in batches:

@@ -34,7 +34,7 @@ MAX_FEATURES = 4_096  # those that lean most towards or away from the higher gra
 MIN_TEXTS = 3  # features of fewer labelled texts tell nothing about others
 LIMIT = 0.5  # expected grade above which a document counts as toxic
 _EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 100_000  # in each worker, about 10 MB
 
 
 def word_slots(word: str) -> list[int]:
