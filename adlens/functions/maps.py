@@ -13,11 +13,15 @@ DECIMAL_TYPE = "decimal(38,18)"
 def strict_json(json_text: Column, schema: str) -> Column:
     """Parse text that is exactly one JSON value; anything else gives NULL.
 
-    A plain parse ignores what follows the first value and accepts single quotes. As the only
-    element of an array, the text has to be well-formed to its end.
+    A plain parse ignores what follows the first value and accepts single quotes. So the text is parsed
+    in two places that end differently. In an object, a mark after it is read only if the value is
+    followed by nothing or by a comma; in a list, it is the only element only if no comma follows.
     """
-    parsed = F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(parsed) == 1, F.element_at(parsed, 1))
+    strict = {"allowSingleQuotes": "false"}
+    in_object = F.from_json(F.concat(F.lit('{"value":'), json_text, F.lit(',"end":{"read":[1]}}')),
+                            f"value {schema}, end struct<read:array<int>>", strict)
+    in_list = F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), "array<string>", strict)
+    return F.when((in_object["end"]["read"][0] == 1) & (F.size(in_list) == 1), in_object["value"])
 
 
 def clean_decimal_map(json_text: Column) -> Column:

@@ -4,9 +4,10 @@ Alternating *large-star* and *small-star* steps (Kiveris et al., "Connected Comp
 MapReduce and Beyond", SoCC 2014) shrink every component to a star whose centre is its
 smallest id, in a number of rounds logarithmic in the graph size rather than linear in its
 diameter. Each step is one aggregate (the minimum neighbour of each id, computed with a
-map-side partial aggregate) and one join on the id. The neighbourhood of one id meets in one
-join task, so an id with very many neighbours makes that task long. Every round writes its edges as a table in the shared checkpoint folder,
-so the plan never grows and a lost executor recomputes at most one round.
+map-side partial aggregate) and one join on the id. The aggregate is written as a table before
+the join reads it, so both sides are shuffled for the join alone and adaptive execution can
+split the neighbourhood of an id with very many neighbours over several tasks. The tables lie in
+the shared checkpoint folder, so the plan never grows and a lost executor repeats one step at most.
 
 Ids are compared as strings in binary (UTF-8 byte) order, so the label of a component is its
 smallest id and no hashing can merge unrelated devices.
@@ -14,7 +15,6 @@ smallest id and no hashing can merge unrelated devices.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,52 +37,48 @@ def _both_ways(e: DataFrame) -> DataFrame:
         e.select(F.col("b").alias("u"), F.col("a").alias("v")))
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def lowest_neighbours(e: DataFrame) -> DataFrame:
+    """``u, m``: each id with the smallest id among itself and its neighbours."""
+    return _both_ways(e).groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+
+
+def large_star(e: DataFrame, lowest: DataFrame) -> DataFrame:
     """Link every neighbour larger than ``u`` to the smallest id of ``u``'s neighbourhood.
 
-    ``changed`` marks an edge that was re-pointed (``u`` was not its neighbourhood's minimum).
+    ``lowest`` is the table of ``lowest_neighbours``. ``changed`` marks an edge that was re-pointed
+    (``u`` was not its neighbourhood's minimum).
     """
-    d = _both_ways(e)
-    m = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = d.where(F.col("v") > F.col("u")).join(m, "u")
-    return out.select(F.col("m").alias("a"), F.col("v").alias("b"),
-                      (F.col("m") != F.col("u")).alias("changed"))
+    out = _both_ways(e).where(F.col("v") > F.col("u")).join(lowest, "u")
+    return out.select(F.col("m").alias("a"), F.col("v").alias("b"), (F.col("m") != F.col("u")).alias("changed"))
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def small_star(e: DataFrame, centres: DataFrame) -> DataFrame:
     """Link ``u`` and its smaller neighbours to the smallest of them.
 
-    Rewired edges are changes. Each group's centre edge also carries the largest incoming
-    ``changed`` flag, so a change made by the preceding large-star step is still visible.
+    ``centres`` has each ``b`` with its smallest neighbour ``m``. Rewired edges are changes. Each
+    group's centre edge also carries the largest ``incoming`` change flag, so a change made by the
+    preceding large-star step is still visible.
     """
-    m = e.groupBy("b").agg(F.min("a").alias("m"), F.max("changed").alias("incoming"))
-    joined = e.join(m.select("b", "m"), "b")
-    rewired = joined.where(F.col("a") != F.col("m")).select(
+    rewired = e.join(centres.select("b", "m"), "b").where(F.col("a") != F.col("m")).select(
         F.col("m").alias("a"), F.col("a").alias("b"), F.lit(True).alias("changed"))
-    centre = m.select(F.col("m").alias("a"), F.col("b"), F.col("incoming").alias("changed"))
-    return rewired.unionByName(centre)
+    return rewired.unionByName(centres.select(F.col("m").alias("a"), "b", F.col("incoming").alias("changed")))
 
 
 def _round(e: DataFrame, store: RoundTables, n: int) -> tuple[DataFrame, int]:
-    """One large-star and one small-star step; returns the change count.
-
-    The large-star edges are cached (the small-star step reads them twice) and the round's
-    result is written, so lineage never reaches back more than one round.
-    """
-    large = _large_star(e).persist(StorageLevel.MEMORY_AND_DISK)
-    step = _small_star(large)
-    flagged = store.write(step.groupBy("a", "b").agg(F.max("changed").alias("changed")), f"round-{n:03d}")
-    large.unpersist()
+    """One large-star and one small-star step; returns the new edges and the change count."""
+    large = store.write(large_star(e, store.write(lowest_neighbours(e), f"lowest-{n:03d}")), f"large-{n:03d}")
+    centres = store.write(large.groupBy("b").agg(F.min("a").alias("m"), F.max("changed").alias("incoming")), f"centres-{n:03d}")
+    flagged = store.write(small_star(large, centres).groupBy("a", "b").agg(F.max("changed").alias("changed")), f"round-{n:03d}")
     store.remove_all_but_last()
     return flagged, flagged.where(F.col("changed")).count()
 
 
 def _iterate(core: DataFrame, max_rounds: int, store: RoundTables) -> DataFrame:
     """``id, component`` for the nodes of ``core`` (canonical edges ``a < b``)."""
-    e = core.withColumn("changed", F.lit(False))
+    e = core
     for n in range(max_rounds):
         flagged, changes = _round(e, store, n)
-        e = flagged.select("a", "b").withColumn("changed", F.lit(False))
+        e = flagged.select("a", "b")
         if changes == 0:
             break
     else:
@@ -92,13 +88,17 @@ def _iterate(core: DataFrame, max_rounds: int, store: RoundTables) -> DataFrame:
     return leaves.unionByName(centres).groupBy("id").agg(F.min("component").alias("component"))
 
 
-def _split_leaves(und: DataFrame) -> tuple[DataFrame, DataFrame]:
+def degrees(und: DataFrame) -> DataFrame:
+    """``u, d``: each id with its number of neighbours."""
+    return _both_ways(und).groupBy("u").agg(F.count(F.lit(1)).alias("d"))
+
+
+def split_leaves(und: DataFrame, degree: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Core edges (both ends of degree two or more) and ``anchor, leaf`` edges.
 
     A leaf is an id with exactly one neighbour, its anchor. An edge between two leaves (a
     component of two ids) takes the smaller id as anchor.
     """
-    degree = _both_ways(und).groupBy("u").agg(F.count(F.lit(1)).alias("d"))
     da = degree.select(F.col("u").alias("a"), F.col("d").alias("da"))
     db = degree.select(F.col("u").alias("b"), F.col("d").alias("db"))
     marked = und.join(da, "a").join(db, "b")
@@ -110,7 +110,7 @@ def _split_leaves(und: DataFrame) -> tuple[DataFrame, DataFrame]:
     return core, leaf_edges
 
 
-def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS, results: RoundTables | None = None) -> DataFrame:
     """``id, component`` for every id in ``edges`` (``src, dst``), direction ignored.
 
     Ids with a single neighbour (most digests and many raw ids) are set aside first; only
@@ -122,32 +122,33 @@ def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS)
     The loop stops after a round in which neither step changed an edge: the core is then a
     set of stars, each centred on its component's smallest id. Raises
     ``ComponentsDidNotConverge`` rather than returning a partial result. The labels are
-    written once, so every consumer reads a table instead of re-running the assembly.
+    written once, as ``components`` among the caller's ``results`` if given, so every consumer
+    reads a table instead of re-running the assembly.
     """
     tables = RoundTables(edges.sparkSession, "identity-components")
     base = tables.write(edges.select("src", "dst"), "input")
     nodes = base.select(F.col("src").alias("id")).unionByName(base.select(F.col("dst").alias("id"))).distinct()
     und = tables.write(_undirected(base), "undirected")
-    core, leaf_edges = _split_leaves(und)
+    core, leaf_edges = split_leaves(und, tables.write(degrees(und), "degrees"))
     leaf_edges = tables.write(leaf_edges, "leaf-edges")
     rounds = RoundTables(edges.sparkSession, "identity-components-rounds")
     core_labels = _iterate(tables.write(core, "core"), max_rounds, rounds)
 
     anchors = leaf_edges.select(F.col("anchor").alias("id")).distinct()
-    anchor_labels = anchors.join(core_labels, "id", "left").select(
-        F.col("id").alias("anchor"), F.coalesce(F.col("component"), F.col("id")).alias("label"))
+    anchor_labels = tables.write(anchors.join(core_labels, "id", "left").select(
+        F.col("id").alias("anchor"), F.coalesce(F.col("component"), F.col("id")).alias("label")), "anchors")
     leaf_labels = leaf_edges.join(anchor_labels, "anchor").select(F.col("leaf").alias("id"), "label")
     provisional = (core_labels.select("id", F.col("component").alias("label"))
                    .unionByName(anchor_labels.select(F.col("anchor").alias("id"), "label"))
                    .unionByName(leaf_labels)
                    .groupBy("id").agg(F.min("label").alias("label")))
-    lowest_leaf = leaf_labels.groupBy("label").agg(F.min("id").alias("lowest_leaf"))
+    lowest_leaf = tables.write(leaf_labels.groupBy("label").agg(F.min("id").alias("lowest_leaf")), "lowest-leaves")
     labelled = nodes.join(provisional, "id", "left").withColumn("label", F.coalesce(F.col("label"), F.col("id")))
     final = labelled.join(lowest_leaf, "label", "left").select(
         "id", F.least(F.col("label"), F.coalesce(F.col("lowest_leaf"), F.col("label"))).alias("component"))
-    result = tables.write(final, "components")
+    result = (results or RoundTables(edges.sparkSession, "components")).write(final, "components")
     rounds.remove_all_except()
-    tables.remove_all_except("components")
+    tables.remove_all_except()
     return result
 
 

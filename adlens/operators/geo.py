@@ -153,6 +153,32 @@ def fetch_missing_replies(points: DataFrame, responses: DataFrame, resolver: Res
     return missing.repartition(batches).mapInPandas(call, schema=responses.schema)
 
 
+Geocoder = Callable[[DataFrame], DataFrame]
+
+
+def recorded_geocoder(service: DataFrame, asked_at: str) -> Geocoder:
+    """A geocoder that answers from a table of ``lng, lat, http_status, body``, one answer per point.
+
+    Rows equal in their coordinate texts are copies. A point that the table lacks gets no reply.
+    """
+    answers = service.groupBy(F.col("lng").alias("long"), "lat").agg(F.max(F.struct("http_status", "body")).alias("answer"))
+
+    def ask(points: DataFrame) -> DataFrame:
+        return points.select("long", "lat").join(answers, ["long", "lat"]).select(
+            F.col("long").alias("lng"), "lat", "answer.http_status", "answer.body", F.lit(asked_at).cast("timestamp").alias("fetched_at"))
+    return ask
+
+
+def answered_points(points: DataFrame, replies: DataFrame) -> DataFrame:
+    """``long, lat, geohash, http_status, ok, address, areas``: points with what their single reply says.
+
+    A point without a reply is not ok and has no address and no areas.
+    """
+    replied = points.select("long", "lat").join(replies.withColumnRenamed("lng", "long"), ["long", "lat"], "left")
+    ok, address, areas = decode_reply(F.col("http_status"), F.col("body"))
+    return assign_geohash(replied).select("long", "lat", "geohash", "http_status", ok.alias("ok"), address.alias("address"), areas.alias("areas"))
+
+
 def geocode_points(points: DataFrame, responses: DataFrame, resolver: Resolver | None = None,
                    batches: int = 50) -> DataFrame:
     """Each point with its chosen reply (all NULL and ``ok`` false when it has none).
@@ -181,18 +207,17 @@ def ungeocoded_points(points: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def build_area_dictionary(points: DataFrame, responses: DataFrame, resolver: Resolver | None = None) -> DataFrame:
-    """One entry per geohash cell from the points that have a reply.
-
-    Within a cell the entry comes from one point: an ok reply first, then the greatest
-    ``long`` text, then the greatest ``lat`` text.
-    """
+    """One entry per geohash cell from the points that have a reply, chosen by ``best_areas``."""
     replied = geocode_points(points, responses, resolver).where(F.col("http_status").isNotNull())
     ok, address, areas = decode_reply(F.col("http_status"), F.col("body"))
-    decoded = assign_geohash(replied).select(
-        "geohash", F.struct("long", "lat", ok.alias("ok"), address.alias("address"), areas.alias("areas")).alias("e"),
-        F.struct(ok.alias("ok"), "long", "lat").alias("__rank"))
-    best = decoded.groupBy("geohash").agg(F.max_by("e", "__rank").alias("e"))
-    return best.select("geohash", "e.long", "e.lat", "e.ok", "e.address", "e.areas")
+    return best_areas(assign_geohash(replied).select("geohash", "long", "lat", ok.alias("ok"), address.alias("address"), areas.alias("areas")))
+
+
+def best_areas(decoded: DataFrame) -> DataFrame:
+    """One entry per cell: an ok reply first, then the greatest ``long`` text, then the greatest ``lat`` text."""
+    entry = F.struct("long", "lat", "ok", "address", "areas")
+    best = decoded.groupBy("geohash").agg(F.max_by(entry, F.struct("ok", "long", "lat")).alias("e"))
+    return best.select("geohash", "e.*")
 
 
 def split_packed(packed: Column) -> tuple[Column, Column]:
@@ -217,11 +242,13 @@ def current_areas(area_cache: DataFrame) -> DataFrame:
 
 def merge_area_dictionary(current: DataFrame, new_entries: DataFrame) -> DataFrame:
     """New ok entries replace current ones by cell; other cells keep their current entry."""
-    fresh = new_entries.where(F.col("ok")).select("geohash", "address", "areas",
-                                                  F.lit(True).alias("from_lookup"))
-    kept = current.join(fresh.select("geohash"), "geohash", "left_anti").select(
-        "geohash", "address", "areas", F.lit(False).alias("from_lookup"))
-    return fresh.unionByName(kept)
+    def entry(name: str) -> Column:
+        return F.struct("address", "areas").alias(name)
+
+    fresh = new_entries.where(F.col("ok")).select("geohash", entry("new"))
+    both = current.select("geohash", entry("old")).join(fresh, "geohash", "full_outer")
+    chosen = F.coalesce("new", "old")
+    return both.select("geohash", chosen["address"].alias("address"), chosen["areas"].alias("areas"), F.col("new").isNotNull().alias("from_lookup"))
 
 
 def row_coordinates() -> tuple[Column, Column]:

@@ -105,8 +105,12 @@ def hub_ids(log: DataFrame, threshold: int = 100) -> DataFrame:
     distinct on the pair, and counted per id with a partial aggregate: a placeholder id shared
     by a third of all rows is counted in every task before the shuffle, never in one group.
     """
-    lists = log.select(device_ids().alias("ids")).where(F.size("ids") > 1).distinct()
-    pairs = lists.select(F.explode("ids").alias("id"), "ids").select(
+    return hubs_of_lists(log.select(device_ids().alias("ids")).distinct(), threshold)
+
+
+def hubs_of_lists(lists: DataFrame, threshold: int) -> DataFrame:
+    """``hub_ids`` from the distinct id lists (column ``ids``)."""
+    pairs = lists.where(F.size("ids") > 1).select(F.explode("ids").alias("id"), "ids").select(
         "id", F.explode("ids").alias("other")).where(F.col("id") != F.col("other")).distinct()
     linked = pairs.groupBy("id").agg(F.count(F.lit(1)).alias("linked"))
     return linked.where(F.col("linked") >= threshold)

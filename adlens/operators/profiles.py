@@ -15,6 +15,7 @@ from adlens.operators.joins import lookup_join
 
 ENTRY_TYPE = "array<struct<tag:string,weight:int>>"
 DEFAULT_TOP_SALT = 16
+TAG_RANGE_CHARS = 8  # tags that begin alike are packed together
 
 
 def entries(ids: Column, tags: Column) -> Column:
@@ -68,12 +69,15 @@ def unified_profiles(observations: DataFrame, components: DataFrame) -> DataFram
 def pack_profiles(profiles: DataFrame) -> DataFrame:
     """``profile_id, text``: entries sorted by tag (binary order) as ``tag,weight`` joined by ``;``.
 
-    No escaping: commas or semicolons inside tags stay as they are.
+    No escaping: commas or semicolons inside tags stay as they are. Entries are sorted and packed per
+    range of tags (those with the same beginning), then the ranges of a profile are joined in order. A
+    placeholder id's huge profile is thus sorted in many tasks; only its finished texts meet in one.
     """
-    packed = profiles.groupBy("profile_id").agg(
-        F.array_sort(F.collect_list(F.struct("tag", "weight"))).alias("__e"))
-    text = F.array_join(F.transform("__e", lambda e: F.concat(e["tag"], F.lit(","), e["weight"].cast("string"))), ";")
-    return packed.select("profile_id", text.alias("text"))
+    text = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("tag", "weight"))),
+                                    lambda e: F.concat(e["tag"], F.lit(","), e["weight"].cast("string"))), ";")
+    ranges = profiles.groupBy("profile_id", F.substring("tag", 1, TAG_RANGE_CHARS).alias("range")).agg(text.alias("text"))
+    ordered = F.sort_array(F.collect_list(F.struct("range", "text")))
+    return ranges.groupBy("profile_id").agg(F.array_join(F.transform(ordered, lambda r: r["text"]), ";").alias("text"))
 
 
 def top_tags_per_profile(profiles: DataFrame, k: int = 5, salt: int = DEFAULT_TOP_SALT) -> DataFrame:

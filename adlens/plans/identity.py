@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from adlens.functions.times import request_time
 from adlens.operators import components as C
 from adlens.operators import identity as I
+from adlens.operators import persons as Pe
 from adlens.operators import profiles as Pr
 from adlens.operators.tags import tag_events as _tag_events
 from adlens.plans.tags import default_taggers
 from adlens.session import RoundTables
 from adlens.sources.tables import read_log, read_table
 
-HUB_THRESHOLD = 100
-
 # The earlier of the two stand-in runs compared by ``profile_run_compare`` covers rows
 # requested before this time.
 EARLIER_RUN_CUTOFF = "2026-11-07 00:00:00"
@@ -64,7 +63,7 @@ def component_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.component_sizes(comps, first_ids)
 
 
-def hub_ids(spark: SparkSession, base_dir: str, threshold: int = HUB_THRESHOLD) -> DataFrame:
+def hub_ids(spark: SparkSession, base_dir: str, threshold: int = Pe.HUB_THRESHOLD) -> DataFrame:
     """Ids shared with implausibly many other ids, such as placeholder device ids."""
     return I.hub_ids(read_log(spark, base_dir), threshold)
 
@@ -95,20 +94,37 @@ def unified_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return Pr.unified_profiles(Pr.distinct_observations(tagged_ids(spark, base_dir, log)), comps)
 
 
-def unified_profiles_without_hubs(spark: SparkSession, base_dir: str, excluded: DataFrame | None = None) -> DataFrame:
+def unified_profiles_without_hubs(spark: SparkSession, base_dir: str, excluded: DataFrame | None = None,
+                                  persons: DataFrame | None = None) -> DataFrame:
     """Component profiles after removing hub ids (by default those linked to 100 or more ids).
 
-    The hub-free version of every distinct id list is built once and written; the graph is
-    built from those lists alone, and the tagged rows take their reduced lists by lookup.
+    The graph is built from the distinct id lists without hubs (``persons``, unless given); the
+    tagged rows take their reduced lists by lookup.
     """
     log = read_log(spark, base_dir)
-    if excluded is None:
-        excluded = RoundTables(spark, "hub-ids").write(I.hub_ids(log, HUB_THRESHOLD).select("id"), "ids")
-    mapping = RoundTables(spark, "hub-free-id-lists").write(
-        I.reduced_id_lists(log.select(I.device_ids().alias("ids")), excluded), "lists")
-    comps = C.connected_components(I.edges_from_ids(mapping.select(F.col("reduced").alias("ids"))))
-    tagged = I.apply_reduced_ids(tagged_ids(spark, base_dir, log), mapping)
-    return Pr.unified_profiles(Pr.distinct_observations(tagged), comps)
+    persons = Pe.find_persons(log, excluded) if persons is None else persons
+    tagged = I.apply_reduced_ids(tagged_ids(spark, base_dir, log), persons.select("ids", "reduced"))
+    named = persons.where(F.col("person").isNotNull()).select(F.get("reduced", 0).alias("id"), F.col("person").alias("component")).distinct()
+    return Pr.unified_profiles(Pr.distinct_observations(tagged), named)
+
+
+def reach_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per advertiser, how many people saw its ads once, twice and so on, on all their devices."""
+    log = read_log(spark, base_dir)
+    return Pe.reach_frequency(log, Pe.find_persons(log))
+
+
+def click_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each click with the latest earlier impression of the same person and advertiser, on any device."""
+    log = read_log(spark, base_dir)
+    return Pe.attribute_clicks(log, Pe.find_persons(log))
+
+
+def lookalike_audience(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much the profile of each person who never clicked resembles those of the people who did."""
+    log = read_log(spark, base_dir)
+    persons = Pe.find_persons(log)
+    return Pe.lookalikes(unified_profiles_without_hubs(spark, base_dir, persons=persons), Pe.clicking_persons(log, persons))
 
 
 def pack_profiles(spark: SparkSession, base_dir: str, log: DataFrame | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read the typed ad log with its fixed 85-column schema.
 
-    The schema is given rather than inferred, so column pruning and filter pushdown reach
-    the Parquet scan and a file with a drifted schema fails loudly.
+    The schema is given rather than inferred: a column of another type fails, and one that a file
+    lacks is read as NULL.
     """
     return spark.read.schema(LOG_SCHEMA).parquet(table_path(base_dir, "ad_log"))

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 PROJECT_TABLES = [
-    "ad_log", "raw_log", "app_lines", "stop_words", "geo_responses", "area_cache", "value_sheets", "profile_runs",
+    "ad_log", "raw_log", "app_lines", "stop_words", "geo_responses", "geo_service", "area_cache", "value_sheets", "profile_runs",
 ]
 
 

@@ -6,7 +6,9 @@ from adlens.functions.maps import clean_decimal_map, substitute_params
 from adlens.operators.geo import decode_reply, reply_ok
 
 # Deliberately corrupted texts, made up for the test.
-BAD = ['{"0101":"1"} junk', "{'0101':'1'}", '{"0101":"1"}{"0102":"2"}', '{"0101":"1"},{"0102":"2"}', '{"0101":', "", None]
+BAD = ['{"0101":"1"} junk', "{'0101':'1'}", '{"0101":"1"}{"0102":"2"}', '{"0101":"1"},{"0102":"2"}', '{"0101":', "", None,
+       '{"0101":"1"}] junk', '{"0101":"1"}],[{"0102":"2"}', '{"0101":"1"}]', '{"0101":"1"}} junk', '{"0101":"1"}, "z":{"0102":"2"}',
+       '{"0101":"1"},"end":{"read":[1]}} junk', '{"0101":"1"},"end":{"read":[1]},"x":{"a":"b"}']
 
 
 def test_maps_and_templates_reject_malformed_text(spark):
@@ -18,8 +20,8 @@ def test_maps_and_templates_reject_malformed_text(spark):
 
 
 def test_replies_need_one_well_formed_object(spark):
-    bodies = ['{"status":0,"result":{"formatted_address":"x"}}', '{"status":0} junk', "{'status':0}", '{"status":0}{"status":0}', '{"status":1}']
+    bodies = ['{"status":0,"result":{"formatted_address":"x"}}', '{"status":0} junk', "{'status':0}", '{"status":0}{"status":0}', '{"status":1}', '{"status":0}] junk', '{"status":0},"x":1']
     rows = spark.createDataFrame([(b,) for b in bodies], "body string")
     ok, address, _ = decode_reply(F.lit(200), F.col("body"))
     out = rows.select(reply_ok(F.lit(200), F.col("body")), ok, address).collect()
-    assert [tuple(r) for r in out] == [(True, True, "x")] + [(False, False, None)] * 4
+    assert [tuple(r) for r in out] == [(True, True, "x")] + [(False, False, None)] * 6
