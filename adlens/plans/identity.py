@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from adlens.functions.times import request_time
 from adlens.operators import components as C
+from adlens.operators import erasure as E
 from adlens.operators import identity as I
 from adlens.operators import persons as Pe
 from adlens.operators import profiles as Pr
 from adlens.operators.tags import tag_events as _tag_events
 from adlens.plans.tags import default_taggers
-from adlens.session import RoundTables
-from adlens.sources.tables import read_log, read_table
+from adlens.session import RoundTables, scratch_path
+from adlens.sources.tables import read_log, read_table, table_path
 
 # The earlier of the two stand-in runs compared by ``profile_run_compare`` covers rows
 # requested before this time.
@@ -22,6 +23,9 @@ EARLIER_RUN_CUTOFF = "2026-11-07 00:00:00"
 # The run time under which ``profile_snapshot`` stores profiles unless told otherwise.
 DEFAULT_RUN_TS = "2026-11-08 00:00:00"
 
+# The user ids that ``erase_people`` handles unless told otherwise.
+DEFAULT_ERASED = tuple(f"u{n}" for n in range(1, 100))
+
 
 def tagged_ids(spark: SparkSession, base_dir: str, log: DataFrame | None = None, app_lines: DataFrame | None = None) -> DataFrame:
     """``sessionid, ids, tags`` for every log row."""
@@ -127,6 +131,20 @@ def lookalike_audience(spark: SparkSession, base_dir: str) -> DataFrame:
     return Pe.lookalikes(unified_profiles_without_hubs(spark, base_dir, persons=persons), Pe.clicking_persons(log, persons))
 
 
+def erase_people(spark: SparkSession, base_dir: str, userids: tuple[str, ...] = DEFAULT_ERASED, out_root: str | None = None) -> DataFrame:
+    """What each erasure request covered; the log and the profile runs without the covered rows are written.
+
+    They go to ``out_root`` under their usual table names, by default in a new folder under the shared
+    checkpoint folder.
+    """
+    out_root = out_root or scratch_path(spark, "erased")
+    log = read_log(spark, base_dir)
+    left = E.erase_people(log, read_table(spark, base_dir, "profile_runs"), Pe.find_persons(log), list(userids))
+    left.log.write.parquet(table_path(out_root, "ad_log"))
+    left.profile_runs.write.parquet(table_path(out_root, "profile_runs"))
+    return left.account
+
+
 def pack_profiles(spark: SparkSession, base_dir: str, log: DataFrame | None = None) -> DataFrame:
     """Each primary-id profile packed into one ``tag,weight;...`` text."""
     return Pr.pack_profiles(primary_id_profiles(spark, base_dir, log))

@@ -81,6 +81,12 @@ def parse_log(lines: DataFrame) -> DataFrame:
     return split.select(*[_typed(i, kind).alias(name) for i, (name, kind) in enumerate(LOG_FIELDS)])
 
 
+def parse_fields(lines: DataFrame, names: list[str], keep: list[str]) -> DataFrame:
+    """The ``keep`` columns and only the named log fields, typed, of lines with at least 85 fields."""
+    split = split_fields(lines).where(field_count() >= LOG_WIDTH)
+    return split.select(*keep, *[_typed(i, kind).alias(name) for i, (name, kind) in enumerate(LOG_FIELDS) if name in names])
+
+
 def parse_report(lines: DataFrame) -> DataFrame:
     """``column_name, bad_values, kept_lines`` for each numeric column of the kept lines.
 
