@@ -71,10 +71,10 @@ def billing_statements(lines: DataFrame) -> DataFrame:
     billed = parse_fields(lines, ["advertisersid", "adorderid", "iswin", "winprice", "adpayment", "requestdate", "iseffective", "isbilling"],
                           keep=["source_file", "line_no"]).where((F.col("iseffective") == 1) & (F.col("isbilling") == 1))
     day = F.regexp_extract("source_file", "dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
-    once = billed.groupBy("source_file", "line_no").agg(F.max(F.struct(
-        "advertisersid", request_time(F.col("requestdate")).cast("date").alias("request_day"),
-        ((F.col("iswin") == 1) & (F.col("adorderid") != 0)).alias("won"), "winprice", "adpayment")).alias("row"))
-    rows = once.select(request_time(F.concat(day, F.lit(" 00:00:00"))).cast("date").alias("statement_day"), "row.*")
+    rows = billed.select("source_file", "line_no", "advertisersid", request_time(F.col("requestdate")).cast("date").alias("request_day"),
+                         ((F.col("iswin") == 1) & (F.col("adorderid") != 0)).alias("won"), "winprice", "adpayment")
+    once = rows.groupBy("source_file", "line_no").agg(*[F.max(c).alias(c) for c in rows.columns[2:]])  # copies are equal
+    rows = once.withColumn("statement_day", request_time(F.concat(day, F.lit(" 00:00:00"))).cast("date"))
     return rows.groupBy("statement_day", "advertisersid", "request_day").agg(
         F.count_if("won").alias("wins"), F.sum(F.col("winprice") / 1000).alias("dsp_spend"), F.sum(F.col("adpayment") / 1000).alias("dsp_cost"))
 

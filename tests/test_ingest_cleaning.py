@@ -103,3 +103,16 @@ def test_parsing_jobs_agree_with_and_without_ansi_mode(spark, odd_dir):
         spark.conf.set("spark.sql.ansi.enabled", previous)
     for job, a, b in zip(jobs, strict, lenient):
         assert a == b, job.__name__
+
+
+def test_epoch_times_of_any_year(spark):
+    day = 86_400_000
+    cases = {
+        "0": "1970-01-01 00:00:00", "-1": "1969-12-31 23:59:59", "+951782399999": "2000-02-28 23:59:59", "951782400000": "2000-02-29 00:00:00",
+        "253402300799999": "9999-12-31 23:59:59", "253402300800000": "10000-01-01 00:00:00", "-62135596800000": "0001-01-01 00:00:00",
+        "-62135596800001": "0000-12-31 23:59:59", str(146_097 * 1000 * day + 3_661_000): "401970-01-01 01:01:01",
+        "9223372036854775807": "292278994-08-17 07:12:55", "-9223372036854775808": "-292275055-05-16 16:47:04",
+        "9223372036854775808": None, "": "", " 1": None, "1.5": None, "x": None,
+    }
+    rows = spark.createDataFrame([(c,) for c in cases], "t string").select("t", format_epoch_millis(F.col("t")).alias("v")).collect()
+    assert {r.t: r.v for r in rows} == cases
