@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from adlens.session import RoundTables
 from adlens.sources.raw_log import parse_fields
 
 PLAN_LENGTH = 20  # apps in a reach plan
+CANDIDATES = 12  # apps whose overlaps are counted together
 
 _LEVEL = ["adplatformproviderid", "level", "min_bidprice", "max_bidprice", "bids", "wins"]
 _LEVEL_TYPES = "adplatformproviderid int, level int, min_bidprice double, max_bidprice double, bids long, wins long"
@@ -82,9 +84,11 @@ def billing_statements(lines: DataFrame) -> DataFrame:
 def plan_reach(log: DataFrame, persons: DataFrame, apps: int = PLAN_LENGTH) -> DataFrame:
     """``step, appid, people, added_people, total_people``: apps in the order in which each adds most persons.
 
-    Persons who use the same apps are counted together, once; every step then adds up these counts
-    per app over the groups not reached yet. A step shuffles one partial count per app and task, and
-    only the app taken goes through the driver. Ties go to the smallest ``appid``; blank ones are no app.
+    Persons who use the same apps are counted together, once. The next apps to take are then nearly
+    always among the ``CANDIDATES`` that add most now, so their overlaps are counted in one go: people
+    per combination of candidates, at most ``2**CANDIDATES`` rows. Apps are taken from these counts as
+    long as no other app could add more, and the rest starts over on the persons not reached yet.
+    Ties go to the smallest ``appid``; blank ones are no app.
     """
     tables = RoundTables(log.sparkSession, "reach-plan")
     used = log.where(~is_blank(F.col("appid"))).select(device_ids().alias("ids"), "appid").distinct()
@@ -95,15 +99,25 @@ def plan_reach(log: DataFrame, persons: DataFrame, apps: int = PLAN_LENGTH) -> D
     def reached(by: DataFrame) -> DataFrame:
         return by.select(F.explode("apps").alias("appid"), "people").groupBy("appid").agg(F.sum("people").alias("people"))
 
-    taken: list[tuple[int, str, int, int]] = []
+    taken: dict[str, int] = {}  # people that each app adds, in order
     left = groups
-    for step in range(1, apps + 1):
-        best = reached(left).orderBy(F.desc("people"), "appid").first()
-        if best is None:
+    while len(taken) < apps:
+        best = reached(left).orderBy(F.desc("people"), "appid").limit(CANDIDATES + 1).collect()
+        if not best:
             break
-        taken.append((step, best["appid"], best["people"], best["people"] + (taken[-1][3] if taken else 0)))
-        left = left.where(~F.array_contains("apps", best["appid"]))
-    plan = log.sparkSession.createDataFrame(taken, "step int, appid string, added_people long, total_people long")
+        names, others = [r["appid"] for r in best[:CANDIDATES]], [(-r["people"], r["appid"]) for r in best[CANDIDATES:]]
+        combination = sum((F.when(F.array_contains("apps", name), 1 << i).otherwise(0) for i, name in enumerate(names)), F.lit(0))
+        overlaps = left.groupBy(combination.alias("of")).agg(F.sum("people").alias("people")).collect()
+        while len(taken) < apps:
+            added = [(-sum(r["people"] for r in overlaps if r["of"] >> i & 1), name, i) for i, name in enumerate(names)]
+            minus_people, name, i = min(added)
+            if minus_people == 0 or (others and (minus_people, name) > others[0]):
+                break
+            taken[name] = -minus_people
+            overlaps = [r for r in overlaps if not r["of"] >> i & 1]
+        left = groups.where(~F.arrays_overlap("apps", F.lit(list(taken))))
+    steps = [(step, name, added, total) for step, ((name, added), total) in enumerate(zip(taken.items(), accumulate(taken.values())), 1)]
+    plan = log.sparkSession.createDataFrame(steps, "step int, appid string, added_people long, total_people long")
     all_people = reached(groups).join(F.broadcast(plan), "appid")  # as many rows as the plan has steps
     result = tables.write(all_people.select("step", "appid", "people", "added_people", "total_people"), "plan")
     tables.remove_all_but_last()
