@@ -9,6 +9,7 @@ from adlens.functions.times import request_time
 from adlens.operators import components as C
 from adlens.operators import erasure as E
 from adlens.operators import identity as I
+from adlens.operators import person_changes as Pc
 from adlens.operators import persons as Pe
 from adlens.operators import profiles as Pr
 from adlens.operators.tags import tag_events as _tag_events
@@ -145,6 +146,11 @@ def erase_people(spark: SparkSession, base_dir: str, userids: tuple[str, ...] =
     return left.account
 
 
+def person_id_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which person ids were replaced on which day, so that data stored under them can follow the person."""
+    return Pc.person_id_changes(read_log(spark, base_dir))
+
+
 def pack_profiles(spark: SparkSession, base_dir: str, log: DataFrame | None = None) -> DataFrame:
     """Each primary-id profile packed into one ``tag,weight;...`` text."""
     return Pr.pack_profiles(primary_id_profiles(spark, base_dir, log))
