@@ -131,22 +131,31 @@ def _explode_windows(length: int) -> Callable:
     return explode
 
 
+def with_grams(rows: DataFrame, grams: DataFrame) -> DataFrame:
+    """The rows whose ``gram`` is listed.
+
+    ``grams`` should be a stored table rather than an aggregate: then both sides are shuffled for this
+    join alone, and adaptive execution can split the rows of a very common gram over several tasks.
+    """
+    return rows.join(grams.select("gram"), "gram", "left_semi")
+
+
 def later_passages(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, group_rows: int = GROUP_ROWS) -> DataFrame:
     """``doc_id, start, end`` of word intervals covered by passages that started earlier."""
     tables = RoundTables(docs.sparkSession, "repeated-passages")
     docs = docs.select("doc_id", "text")
     every = tables.write(docs.mapInArrow(_find_anchors(length, gram), "gram long, around long, doc_id long, at int, before short, after short"), "anchors")
-    again = every.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("gram")
-    found = tables.write(every.join(again, "gram", "left_semi"), "repeated-anchors")
+    again = tables.write(every.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("gram"), "repeated-grams")
+    found = tables.write(with_grams(every, again), "repeated-anchors")
     tables.remove_all_except("repeated-anchors")
     place = F.struct("doc_id", "at")
     distinct = tables.write(found.groupBy("gram", "around").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"),
                                                                F.first("before").alias("before"), F.first("after").alias("after")), "surroundings")
     whole = found.join(distinct.where(F.col("n") > 1).select("gram", "around", "first"), ["gram", "around"]).where(place > F.col("first")).select(
         "doc_id", (F.col("at") - F.col("before")).alias("start"), (F.col("at") + F.col("after")).alias("end"))
-    shared = distinct.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where(F.col("kinds") > 1)
+    shared = tables.write(distinct.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where(F.col("kinds") > 1), "shared-grams")
     large = tables.write(shared.where(F.col("kinds") > group_rows).select("gram"), "large-groups")
-    by_doc = distinct.join(shared.select("gram"), "gram").groupBy(F.col("first.doc_id").alias("doc_id")).agg(
+    by_doc = with_grams(distinct, shared).groupBy(F.col("first.doc_id").alias("doc_id")).agg(
         F.collect_list(F.struct("gram", F.col("first.at").alias("at"), "before", "after")).alias("places"))
     texts = tables.write(docs.join(by_doc, "doc_id").mapInArrow(_cut_surroundings, _CUT), "texts")
     shards = max(1, texts.count() // SHARD_ROWS)
@@ -154,7 +163,8 @@ def later_passages(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, grou
     searched = texts.join(large, "gram", "left_anti").repartition(shards, "gram").mapInPandas(_search_shard(length), columns)
     windows = texts.join(large, "gram", "left_semi").mapInPandas(_explode_windows(length), "hash long, doc_id long, start int")
     here = F.struct("doc_id", "start")
-    counted = windows.join(windows.groupBy("hash").agg(F.min(here).alias("first")), "hash").where(here > F.col("first")).select(
+    earliest = tables.write(windows.groupBy("hash").agg(F.min(here).alias("first")), "earliest-windows")
+    counted = windows.join(earliest, "hash").where(here > F.col("first")).select(
         "doc_id", "start", (F.col("start") + length).alias("end")).distinct()
     return whole.unionByName(searched).unionByName(counted)
 

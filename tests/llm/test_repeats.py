@@ -67,6 +67,25 @@ def test_only_later_passages_go(odd_docs, group_rows):
         assert got[doc_id]["kept"].encode() == b" ".join(w for w, g in zip(words, gone) if not g)
 
 
+def test_rows_of_a_very_common_gram_are_split(spark, tmp_path):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10000",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        anchors = spark.range(60_000).selectExpr("if(id % 3 = 0, 7, id) AS gram", "id AS doc_id").repartition(8)
+        anchors.write.parquet(f"{tmp_path}/anchors")
+        spark.createDataFrame([(7,), (11,)], "gram long").write.parquet(f"{tmp_path}/grams")
+        found = repeated_passages.with_grams(spark.read.parquet(f"{tmp_path}/anchors"), spark.read.parquet(f"{tmp_path}/grams"))
+        assert len(found.collect()) == 20_002
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_backward_search_counts_every_pattern():
     text = np.append(np.random.default_rng(1).integers(1, 5, 500), 0)
     index = FMIndex(text, 6)
