@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from adlens.session import local_session
+from adlens.session import RoundTables, local_session
 
 
 def _data_root() -> str:
@@ -39,3 +39,16 @@ def odd_dir(data_root) -> str:
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="adlens-test-")
+
+
+@pytest.fixture()
+def stored(monkeypatch):
+    """The intermediate tables that jobs store during a test: ``(name, column types)`` each."""
+    tables, write = [], RoundTables.write
+
+    def recorded(self, df, name):
+        tables.append((name, [kind for _, kind in df.dtypes]))
+        return write(self, df, name)
+
+    monkeypatch.setattr(RoundTables, "write", recorded)
+    return tables

@@ -172,3 +172,18 @@ def test_profile_history_by_hand(spark):
         ("a", "1", "new", None, "x"), ("a", "3", "changed", "x", "X"),
         ("b", "1", "new", None, "y"), ("b", "2", "gone", "y", None), ("b", "3", "new", None, "y"),
         ("c", "2", "new", None, "z"), ("c", "3", "gone", "z", None)]
+
+
+def test_ids_with_equal_numbers_stay_apart(spark, monkeypatch):
+    number = C._number
+    monkeypatch.setattr(C, "_number", lambda text, draw: number(text, draw) if draw > 1 else F.length(text).cast("bigint"))
+    edges = spark.createDataFrame([("a1", "a2"), ("b1", "b2"), ("c", "c")], "src string, dst string")
+    assert {r.id: r.component for r in C.connected_components(edges).collect()} == {"a1": "a1", "a2": "a1", "b1": "b1", "b2": "b1", "c": "c"}
+
+
+def test_removing_many_ids_equals_removing_few(spark, monkeypatch):
+    df = spark.createDataFrame([(["TM: 0", "MC: b", "ID: c"],), (["TM: 0"],), (["MC: d"],), ([],)], "ids array<string>")
+    hubs = spark.createDataFrame([("TM: 0",), (None,)], "id string")
+    few = sorted(r.ids for r in I.remove_ids(df, hubs).collect())
+    monkeypatch.setattr(I, "MAX_LISTED_IDS", 0)
+    assert few == sorted(r.ids for r in I.remove_ids(df, hubs).collect()) == [[], [], ["MC: b", "ID: c"], ["MC: d"]]

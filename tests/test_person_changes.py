@@ -84,3 +84,8 @@ def test_logs_without_changes(spark):
     assert person_id_changes(_log(spark, [{"imei": "1", "requestdate": "soon"}, {}])).count() == 0
     one_day = [{"imei": "1", "requestdate": "2026-11-01 00:00:00"}, {"imei": "1", "mac": "0", "requestdate": "2026-11-01 09:00:00"}]
     assert person_id_changes(_log(spark, one_day)).count() == 0
+
+
+def test_links_between_ids_are_stored_as_numbers(spark, sf001, stored):
+    assert P.person_id_changes(spark, sf001).count() > 0
+    assert [name for name, kinds in stored if kinds.count("string") > 1] == ["changes"]
