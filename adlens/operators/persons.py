@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.times import request_time
 from adlens.operators.components import connected_components
-from adlens.operators.identity import device_ids, edges_from_ids, hubs_of_lists, reduced_id_lists
+from adlens.operators.identity import device_ids, hubs_of_lists, reduced_id_lists, star_edges
 from adlens.operators.joins import lookup_join
 from adlens.session import RoundTables
 
@@ -30,8 +30,8 @@ def find_persons(log: DataFrame, excluded: DataFrame | None = None, threshold: i
     tables = RoundTables(log.sparkSession, "persons")
     lists = tables.write(log.select(device_ids().alias("ids")).where(F.size("ids") > 0).distinct(), "lists")
     hubs = tables.write(hubs_of_lists(lists, threshold).select("id"), "hubs") if excluded is None else excluded
-    reduced = tables.write(reduced_id_lists(lists, hubs), "reduced")
-    named = connected_components(edges_from_ids(reduced.select(F.col("reduced").alias("ids"))), results=tables)
+    reduced = reduced_id_lists(lists, hubs)
+    named = connected_components(star_edges(reduced.select(F.col("reduced").alias("ids"))), results=tables, store_edges=False)
     persons = tables.write(
         reduced.withColumn("id", F.get("reduced", 0)).join(named, "id", "left").select(
             "ids", "reduced", F.col("component").alias("person")), "persons")
@@ -103,9 +103,8 @@ def lookalikes(profiles: DataFrame, seeds: DataFrame) -> DataFrame:
     seeds there are no rows.
     """
     tables = RoundTables(profiles.sparkSession, "lookalikes")
-    weighted = tables.write(profiles.where(F.col("weight") > 0), "profiles")
-    marked = tables.write(lookup_join(weighted, seeds.select("profile_id", F.lit(True).alias("seed")), ["profile_id"], "left",
-                                      fallback="shuffle"), "marked")
+    seeds = tables.write(seeds.select("profile_id", F.lit(True).alias("seed")), "seeds")
+    marked = tables.write(lookup_join(profiles.where(F.col("weight") > 0), seeds, ["profile_id"], "left", fallback="shuffle"), "marked")
     vector = tables.write(marked.where("seed").groupBy("tag").agg(F.sum("weight").cast("double").alias("wanted")), "seed-vector")
     length = vector.agg(F.sqrt(F.sum(F.col("wanted") * F.col("wanted")))).first()[0]
     others = lookup_join(marked.where(F.col("seed").isNull() & F.lit(length is not None)), vector, ["tag"], "left")

@@ -144,3 +144,15 @@ def test_packed_text_is_in_order_across_ranges(spark):
     got = {r.profile_id: r.text for r in Pr.pack_profiles(spark.createDataFrame(rows, "profile_id string, tag string, weight bigint")).collect()}
     ordered = sorted(((t, w) for p, t, w in rows if p == "p"), key=lambda e: e[0].encode())
     assert got == {"p": ";".join(f"{t},{w}" for t, w in ordered), "q": "only,2"}
+
+
+def test_persons_store_no_pairs_of_ids_as_text(spark, sf001, stored):
+    Pe.find_persons(P.read_log(spark, sf001))
+    names = [name for name, kinds in stored if kinds.count("string") > 1]
+    assert names == ["components"]
+
+
+def test_lookalikes_store_profiles_once(spark, stored):
+    profiles = spark.createDataFrame([("p", "t", 1), ("q", "t", 2)], "profile_id string, tag string, weight bigint")
+    assert Pe.lookalikes(profiles, profiles.where("profile_id = 'p'").select("profile_id")).count() == 1
+    assert [name for name, kinds in stored if kinds[:3] == ["string", "string", "bigint"]] == ["marked"]
