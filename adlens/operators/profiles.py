@@ -35,10 +35,12 @@ def distinct_observations(tagged: DataFrame) -> DataFrame:
     """``profile_id, ids, tags`` per distinct (ids, tags) pair; tag order matters.
 
     The de-duplication is a hash aggregate on the two arrays with a partial step, so a row
-    repeated a great many times collapses inside each task before the shuffle.
+    repeated a great many times collapses inside each task before the shuffle. A ``component`` of the
+    rows, which their ids decide, is kept.
     """
-    obs = tagged.where(F.size("ids") > 0).select("ids", "tags").distinct()
-    return obs.select(F.get(F.col("ids"), 0).alias("profile_id"), "ids", "tags")
+    known = [c for c in tagged.columns if c == "component"]
+    obs = tagged.where(F.size("ids") > 0).select("ids", "tags", *known).distinct()
+    return obs.select(F.get(F.col("ids"), 0).alias("profile_id"), "ids", "tags", *known)
 
 
 def _weigh(keyed: DataFrame) -> DataFrame:
@@ -51,19 +53,18 @@ def primary_id_profiles(observations: DataFrame) -> DataFrame:
     return _weigh(observations)
 
 
-def unified_profiles(observations: DataFrame, components: DataFrame) -> DataFrame:
+def unified_profiles(observations: DataFrame, components: DataFrame | None = None) -> DataFrame:
     """``profile_id, tag, weight`` keyed by the identity component of each first id.
 
-    Weights are first summed per first id (a partial aggregate that shrinks a hub id's many
-    observations), then mapped to components with a size-checked lookup join (a shuffle join
-    with adaptive skew splitting once the map is too large to broadcast), then summed again
-    per component.
+    Each observation takes its component, still in one piece, with a size-checked lookup join (a shuffle
+    join with adaptive skew splitting once the map is too large to broadcast). Only then are its
+    entries unfolded, which are many times larger, and summed with a partial aggregate. Observations that
+    have their ``component`` already need no ``components``.
     """
-    per_primary = _weigh(observations)
-    mapping = components.select(F.col("id").alias("profile_id"), "component")
-    mapped = lookup_join(per_primary, mapping, ["profile_id"], "inner", fallback="shuffle")
-    return mapped.groupBy(F.col("component").alias("profile_id"), "tag").agg(
-        F.sum("weight").cast("bigint").alias("weight"))
+    if components is not None:
+        mapping = components.select(F.col("id").alias("profile_id"), "component")
+        observations = lookup_join(observations, mapping, ["profile_id"], "inner", fallback="shuffle")
+    return _weigh(observations.select(F.col("component").alias("profile_id"), "ids", "tags"))
 
 
 def pack_profiles(profiles: DataFrame) -> DataFrame:

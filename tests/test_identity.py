@@ -187,3 +187,13 @@ def test_removing_many_ids_equals_removing_few(spark, monkeypatch):
     few = sorted(r.ids for r in I.remove_ids(df, hubs).collect())
     monkeypatch.setattr(I, "MAX_LISTED_IDS", 0)
     assert few == sorted(r.ids for r in I.remove_ids(df, hubs).collect()) == [[], [], ["MC: b", "ID: c"], ["MC: d"]]
+
+
+def _unfolds_last(profiles):
+    """Whether observations find their component before their entries are unfolded (plans list the last step first)."""
+    plan = profiles._jdf.queryExecution().optimizedPlan().toString()
+    return plan.index("Generate inline") < plan.index("Join")
+
+
+def test_unified_profiles_unfold_entries_last(spark, sf001):
+    assert _unfolds_last(P.unified_profiles(spark, sf001))
