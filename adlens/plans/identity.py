@@ -104,13 +104,12 @@ def unified_profiles_without_hubs(spark: SparkSession, base_dir: str, excluded:
     """Component profiles after removing hub ids (by default those linked to 100 or more ids).
 
     The graph is built from the distinct id lists without hubs (``persons``, unless given); the
-    tagged rows take their reduced lists by lookup.
+    tagged rows take their reduced lists and their persons by one lookup.
     """
     log = read_log(spark, base_dir)
     persons = Pe.find_persons(log, excluded) if persons is None else persons
-    tagged = I.apply_reduced_ids(tagged_ids(spark, base_dir, log), persons.select("ids", "reduced"))
-    named = persons.where(F.col("person").isNotNull()).select(F.get("reduced", 0).alias("id"), F.col("person").alias("component")).distinct()
-    return Pr.unified_profiles(Pr.distinct_observations(tagged), named)
+    tagged = I.apply_reduced_ids(tagged_ids(spark, base_dir, log), persons.select("ids", "reduced", F.col("person").alias("component")))
+    return Pr.unified_profiles(Pr.distinct_observations(tagged))
 
 
 def reach_frequency(spark: SparkSession, base_dir: str) -> DataFrame:

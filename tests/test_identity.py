@@ -197,3 +197,7 @@ def _unfolds_last(profiles):
 
 def test_unified_profiles_unfold_entries_last(spark, sf001):
     assert _unfolds_last(P.unified_profiles(spark, sf001))
+
+
+def test_profiles_without_hubs_unfold_entries_last(spark, sf001):
+    assert _unfolds_last(P.unified_profiles_without_hubs(spark, sf001))
