@@ -205,3 +205,7 @@ def test_profiles_without_hubs_unfold_entries_last(spark, sf001):
 
 def test_top_tags_per_profile_unfolds_entries_last(spark, sf001):
     assert _unfolds_last(P.top_tags_per_profile(spark, sf001))
+
+
+def test_audience_by_tag_unfolds_entries_last(spark, sf001):
+    assert _unfolds_last(P.audience_by_tag(spark, sf001))
