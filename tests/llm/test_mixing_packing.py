@@ -77,3 +77,17 @@ def test_pieces_give_back_the_tokens(odd_docs, tokenizer):
 
 def test_packing_an_empty_table(no_docs, tokenizer):
     assert packing.pack_pieces(packing.token_pieces(no_docs, tokenizer)).count() == 0
+
+
+def test_closing_marks_are_words_of_their_own(tokenizer):
+    encoder = packing.WordEncoder(tokenizer)
+    texts = ["One, one. one.", "a.,b a., b, 1, 2. it's, d\u00e9j\u00e0, vu. \u03a3, x\u00a0y,\u00a0z ... , .", "e.g.\n3.14,\n"]
+    for text, ids in zip(texts, encoder.encode([t.encode() for t in texts]), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert b"one" in encoder.known and not {b"one,", b"one."} & set(encoder.known)
+
+
+def test_tasks_share_the_tokenizer_but_not_its_words(tokenizer):
+    first, second = packing.WordEncoder(tokenizer), packing.WordEncoder(tokenizer)
+    list(first.encode([b"one two"]))
+    assert second.tokenizer is first.tokenizer and first.known and not second.known
