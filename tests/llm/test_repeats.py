@@ -4,11 +4,12 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from adlens.llm import near_duplicates, repeated_bytes, repeated_passages
 from adlens.llm.fm_index import FMIndex
-from adlens.llm.text_hashes import Hashed
+from adlens.llm.text_hashes import Hashed, slices
 
 
 def texts_of(docs):
@@ -139,3 +140,10 @@ def test_empty_tables_give_empty_results(no_docs):
     assert repeated_bytes.remove_repeated_bytes(no_docs).count() == 0
     assert repeated_passages.remove_later_passages(no_docs).count() == 0
     assert near_duplicates.near_duplicates(no_docs).count() == 0
+
+
+def test_slices_of_texts_stay_small_and_whole():
+    texts = ["ab " * 1_000, None, "c" * 700_000, ""] * 50 + ["de " * 1_000] * 400
+    parts = list(slices(pa.array(texts)))
+    assert [part.data[a:b].tobytes().decode() for part in parts for a, b in zip(part.starts, part.ends)] == [t or "" for t in texts]
+    assert all(len(part.data) <= 500_000 or sum(part.ends > part.starts) == 1 for part in parts)
