@@ -35,3 +35,13 @@ def odd_docs(spark):
 @pytest.fixture(scope="session")
 def no_docs(spark):
     return spark.createDataFrame([], TEXT_SCHEMA)
+
+
+@pytest.fixture()
+def no_broadcast(spark):
+    """Tables are joined as if they were large."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)

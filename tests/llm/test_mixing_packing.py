@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from adlens.llm import mixing, packing
 
@@ -45,6 +46,18 @@ def test_mixing_odd_and_empty_tables(odd_docs, no_docs):
     assert mixing.mix_sources(no_docs).count() == 0
 
 
+def test_only_texts_taken_unusually_often_are_moved(spark, no_broadcast):
+    docs = spark.range(0, 600, 1, 3).select(F.col("id").alias("doc_id"), F.lit("ten words " * 5).alias("text"),
+                                            F.when(F.col("id") % 2 == 0, "a").otherwise("b").alias("source"))
+    docs = docs.union(docs.where("doc_id < 20").withColumn("source", F.lit(None).cast("string")))  # ids that repeat in another source
+    weights = (5.5, 4.5, 0.1)
+    copies = mixing.mix_sources(docs, weights=weights).groupBy("doc_id").agg(F.max("copies").alias("n")).toPandas()
+    taken = mixing.take_mix(docs, weights=weights).withColumn("part", F.spark_partition_id()).toPandas()
+    want = {i: n * (2 if i < 20 else 1) for i, n in zip(copies["doc_id"], copies["n"]) if n}
+    assert taken.groupby("doc_id").size().to_dict() == want and len(set(copies["n"])) > 1
+    assert (taken["part"] == taken["doc_id"] // 200).mean() > 0.6
+
+
 @given(st.dictionaries(st.integers(1, 60), st.integers(1, 30), min_size=1))
 def test_plans_place_every_piece_once_without_gaps(counts):
     capacity, cells = 60, {}

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from adlens.llm import near_duplicates, repeated_bytes, repeated_passages
 from adlens.llm.fm_index import FMIndex
@@ -136,6 +137,15 @@ def test_a_large_group_of_near_copies_loses_no_link(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(component))
 
 
+def test_only_texts_that_may_go_are_moved(spark, no_broadcast):
+    number = F.when(F.col("id") % 10 == 0, F.col("id") + 1).otherwise(F.col("id"))  # every tenth text equals the next one
+    words = [F.sha2(F.concat_ws("-", number, F.lit(i)), 256) for i in range(12)]
+    docs = spark.range(0, 600, 1, 3).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *words).alias("text"))
+    kept = near_duplicates.drop_near_duplicates(docs).withColumn("part", F.spark_partition_id()).toPandas()
+    assert sorted(kept["doc_id"]) == [i for i in range(600) if i % 10 != 1]
+    assert (kept["part"] == kept["doc_id"] // 200).mean() > 0.9
+
+
 def test_empty_tables_give_empty_results(no_docs):
     assert repeated_bytes.remove_repeated_bytes(no_docs).count() == 0
     assert repeated_passages.remove_later_passages(no_docs).count() == 0

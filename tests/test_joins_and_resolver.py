@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from adlens.operators import geo as G
-from adlens.operators.joins import lookup_join
+from adlens.operators.joins import lookup_join, mark_listed
 from adlens.plans import reports as P
 from adlens.plans.sql import reference_sql
 from tests.compare import assert_same, duckdb_over
@@ -31,6 +31,16 @@ def test_wide_rows_are_not_broadcast(spark):
     assert joined.where(F.length("v") == 5000).count() == 60 and joined.count() == 90
 
 
+def test_every_listed_key_is_marked_and_few_others(spark):
+    rows = spark.range(-5_000, 5_000).select(F.col("id").cast("int").alias("k"), F.lit("text").alias("v")).union(spark.sql("select null, 'none'"))
+    listed = spark.range(-5_000, 5_000, 10).withColumnRenamed("id", "of")
+    marked = mark_listed(rows, "k", listed, "flag")
+    assert marked.columns == ["k", "v", "flag"] and marked.count() == 10_001
+    found = {r["k"] for r in marked.where("flag").collect()}
+    assert set(range(-5_000, 5_000, 10)) <= found and len(found) < 1_050
+    assert mark_listed(rows, "k", listed.limit(0), "flag").where("not flag").count() == 10_001
+
+
 def test_app_report_through_the_salted_join(spark, sf001, monkeypatch):
     import adlens.operators.enrich as enrich
     original = enrich.lookup_join
