@@ -104,3 +104,11 @@ def test_tasks_share_the_tokenizer_but_not_its_words(tokenizer):
     first, second = packing.WordEncoder(tokenizer), packing.WordEncoder(tokenizer)
     list(first.encode([b"one two"]))
     assert second.tokenizer is first.tokenizer and first.known and not second.known
+
+
+def test_plain_words_need_only_the_model(tokenizer):
+    encoder = packing.WordEncoder(tokenizer)
+    whole, encoder.tokenizer = encoder.tokenizer, None
+    text = "Plain words QXZJVW unbelievablenesses a"
+    (ids,) = encoder.encode([text.encode()])
+    assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
