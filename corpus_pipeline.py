@@ -12,19 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm import mixing, near_duplicates, packing, secret_scan, toxicity
-from adlens.session import RoundTables
+from adlens.session import RoundTables, small_batches
+
+WORD_CACHE_BYTES = 30_000_000  # of encoded words in each task; its worker also holds what earlier steps left
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model accepts."""
     labelled = spark.read.parquet(f"{data_dir}/documents.parquet")
-    model = toxicity.fit_toxicity(labelled, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    with small_batches(spark):
+        model = toxicity.fit_toxicity(labelled, spark.read.parquet(f"{data_dir}/labels.parquet"))
     return docs.where(toxicity.severity(model)("text") <= F.lit(toxicity.LIMIT))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    with small_batches(spark):
+        return near_duplicates.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,7 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents' token ids, with a sequence and a place in it for every piece."""
-    return packing.pack_pieces(packing.token_pieces(docs))
+    with small_batches(spark):
+        return packing.pack_pieces(packing.token_pieces(docs, cache_bytes=WORD_CACHE_BYTES))
 
 
 STAGES = [

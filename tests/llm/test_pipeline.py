@@ -3,9 +3,13 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from adlens.llm import packing, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -69,3 +73,24 @@ def test_odd_and_empty_tables(spark, tokenizer, tmp_path, rows):
     pieces = corpus_pipeline.run(spark, _write(spark, tmp_path, rows, [(1, None, None), (4, 1, 0)])).collect()
     assert {r.doc_id for r in pieces} <= {r[0] for r in rows} and bool(pieces) == bool(rows)
     _check_sequences(pieces)
+
+
+def test_long_texts_reach_python_in_small_batches(spark, monkeypatch, capsys):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting, None)
+    docs = spark.range(3_000).coalesce(1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 800).alias("text"))
+    monkeypatch.setattr(packing, "token_pieces", lambda docs, **_: docs.select("text").mapInArrow(sizes, "size long"))
+    monkeypatch.setattr(packing, "pack_pieces", lambda pieces: [r.size for r in pieces.collect()])
+    found = corpus_pipeline.pack_sequences(spark, docs, "")
+    assert max(found) < 5_000_000 and sum(found) >= 12_000_000
+    assert spark.conf.get(setting, None) == before
+
+    model = toxicity.OrdinalModel(np.zeros(toxicity.SLOTS), np.zeros(1))
+    docs.select(toxicity.severity(model)("text")).explain()
+    corpus_pipeline.redact_secrets(spark, docs, "").explain()
+    plans = capsys.readouterr().out
+    assert plans.count("BatchEvalPython") == 2 and "ArrowEvalPython" not in plans
